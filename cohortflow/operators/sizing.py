@@ -1,0 +1,27 @@
+"""Size checks in front of broadcasts.
+
+The assumption tables are hand-kept and small, but nothing enforces that. A
+side is broadcast only after a bounded count shows it is under the limit;
+otherwise the join is left to the planner, which shuffles both sides (and
+adaptive execution may still broadcast it once its real size is measured).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of an assumption table that may be shipped whole to every executor.
+# One row per channel or per month since acquisition: a few hundred in
+# practice, so this leaves ample room while bounding executor memory.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``limit`` rows, else as is."""
+    return F.broadcast(df) if row_count_at_most(df, limit) else df

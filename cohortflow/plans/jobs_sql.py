@@ -1,0 +1,243 @@
+"""What each job returns, stated in DuckDB SQL over the five input tables.
+
+Each constant is a complete query over tables registered under their input
+names. Tests run the job and the matching statement and compare results.
+"""
+
+from __future__ import annotations
+
+from cohortflow.operators.view_stack_sql import over_view_stack
+
+_COHORT_MONTH = "cohort, channel, month_index"
+_CAMPAIGN = "month, channel, campaign_id"
+
+ADS_DAILY_SQL = over_view_stack("SELECT * FROM ads_daily")
+
+NORMALIZE_GOOGLE_SQL = """
+SELECT date, channel, campaign_id, ad_id, spend, new_customers, conversions, conversion_value
+FROM google_ads_daily
+"""
+
+NORMALIZE_META_SQL = """
+SELECT date, channel, campaign_id, ad_id, spend, new_customers,
+       purchases AS conversions, purchase_value AS conversion_value
+FROM meta_ads_daily
+"""
+
+UNION_FEEDS_SQL = ADS_DAILY_SQL
+
+COHORT_MONTH_SQL = over_view_stack(
+    "SELECT date, CAST(date_trunc('month', date) AS DATE) AS cohort FROM ads_daily"
+)
+
+CHANNEL_MONTH_TOTALS_SQL = over_view_stack("SELECT * FROM channel_month_totals")
+
+MONTHLY_CHANNEL_SUMMARY_SQL = over_view_stack("SELECT * FROM monthly_channel_summary")
+
+CAC_SQL = over_view_stack("SELECT cohort, channel, cac FROM monthly_channel_summary")
+
+DISTINCT_COHORT_CAC_SQL = over_view_stack("SELECT * FROM distinct_cohort_cac")
+
+ATTACH_FINANCE_DRIVERS_SQL = over_view_stack("SELECT * FROM finance_assumptions")
+
+EXPAND_RETENTION_HORIZON_SQL = over_view_stack("SELECT * FROM retention_expanded")
+
+ATTACH_ARPU_SQL = over_view_stack("SELECT * FROM arpu_attached")
+
+MONTHLY_COHORTS_SQL = over_view_stack("SELECT * FROM monthly_cohorts")
+
+# Active customers and revenue need no finance row, so they come from the
+# summary and both curves directly.
+ACTIVE_CUSTOMERS_SQL = over_view_stack(f"""
+SELECT s.cohort, s.channel, r.month_index,
+       CAST(s.new_customers AS DOUBLE) * r.retention_rate_t AS active_customers
+FROM monthly_channel_summary AS s, retention_curve AS r
+JOIN arpu_curve AS a ON r.month_index = a.month_index
+""")
+
+REVENUE_SQL = over_view_stack(f"""
+SELECT s.cohort, s.channel, r.month_index,
+       CAST(s.new_customers AS DOUBLE) * r.retention_rate_t * a.arpu_t AS revenue
+FROM monthly_channel_summary AS s, retention_curve AS r
+JOIN arpu_curve AS a ON r.month_index = a.month_index
+""")
+
+
+def _cohort_measure(column: str) -> str:
+    return over_view_stack(f"SELECT {_COHORT_MONTH}, {column} FROM monthly_cohorts")
+
+
+REFUNDS_SQL = _cohort_measure("refunds")
+NET_REVENUE_SQL = _cohort_measure("net_revenue")
+COGS_SQL = _cohort_measure("cogs")
+GROSS_PROFIT_SQL = _cohort_measure("gross_profit")
+PAYMENT_FEES_SQL = _cohort_measure("payment_fees")
+VARIABLE_COSTS_SQL = _cohort_measure("variable_costs")
+CONTRIBUTION_MARGIN_SQL = _cohort_measure("contribution_margin")
+CM_PER_CUSTOMER_SQL = _cohort_measure("cm_per_customer")
+CUMULATIVE_MARGIN_SQL = _cohort_measure("cm_per_customer, cum_cm_per_customer_cohort")
+
+ATTACH_CAC_TO_MONTHS_SQL = over_view_stack("SELECT * FROM cm_and_cac")
+
+PAID_BACK_MONTHS_SQL = over_view_stack("SELECT * FROM paid_back_months")
+
+PAYBACK_MONTH_SQL = over_view_stack("SELECT * FROM payback_period")
+
+LIFETIME_VALUE_SQL = over_view_stack("SELECT * FROM lifetime_value")
+
+ATTACH_CAC_TO_LTV_SQL = over_view_stack("SELECT * FROM ltv_with_cac")
+
+ATTACH_PAYBACK_SQL = over_view_stack("SELECT * FROM ltv_with_payback")
+
+LTV_CAC_SQL = over_view_stack("""
+SELECT cohort, channel, ltv_per_customer, cac, ltv_to_cac, payback_month,
+       horizon_months, priority_score, channel_rank
+FROM ltv_cac
+""")
+
+LTV_TO_CAC_SQL = over_view_stack("SELECT cohort, channel, ltv_to_cac FROM ltv_cac")
+
+PRIORITY_SCORE_SQL = over_view_stack("SELECT cohort, channel, priority_score FROM ltv_cac")
+
+CHANNEL_RANK_SQL = over_view_stack(
+    "SELECT cohort, channel, priority_score, channel_rank FROM ltv_cac"
+)
+
+CAMPAIGN_MONTH_TOTALS_SQL = over_view_stack("SELECT * FROM campaign_month_totals")
+
+ROAS_SQL = over_view_stack(f"SELECT {_CAMPAIGN}, roas FROM channel_campaign_monthly_pnl")
+
+CAC_CAMPAIGN_SQL = over_view_stack(
+    f"SELECT {_CAMPAIGN}, cac_campaign FROM channel_campaign_monthly_pnl"
+)
+
+LTV_DOLLARS_SQL = over_view_stack(
+    f"SELECT {_CAMPAIGN}, ltv_dollars FROM channel_campaign_monthly_pnl"
+)
+
+NET_VALUE_CREATED_SQL = over_view_stack(
+    f"SELECT {_CAMPAIGN}, net_value_created FROM channel_campaign_monthly_pnl"
+)
+
+ATTACH_COHORT_ECONOMICS_SQL = over_view_stack("SELECT * FROM campaign_economics")
+
+CHANNEL_CAMPAIGN_MONTHLY_PNL_SQL = over_view_stack("SELECT * FROM channel_campaign_monthly_pnl")
+
+REPORT_ORDER_SQL = over_view_stack("""
+SELECT cohort, channel, ltv_per_customer, cac, ltv_to_cac, payback_month,
+       horizon_months, priority_score, channel_rank
+FROM ltv_cac
+ORDER BY cohort ASC NULLS LAST, channel ASC NULLS LAST
+""")
+
+LTV_CAC_BY_CHANNEL_SQL = over_view_stack("""
+, sized AS (
+    SELECT l.*, s.new_customers, s.spend,
+           l.ltv_per_customer IS NOT NULL AND s.new_customers IS NOT NULL
+             AND s.spend IS NOT NULL AS known
+    FROM ltv_cac AS l
+    LEFT JOIN monthly_channel_summary AS s ON l.cohort = s.cohort AND l.channel = s.channel
+), per_channel AS (
+    SELECT channel,
+           CAST(COUNT(*) AS BIGINT) AS cohorts,
+           AVG(ltv_to_cac) AS mean_ltv_to_cac,
+           SUM(CASE WHEN known THEN CAST(new_customers AS DOUBLE) * ltv_per_customer END)
+             AS lifetime_dollars,
+           SUM(CASE WHEN known THEN spend END) AS pooled_spend,
+           CAST(COUNT(payback_month) AS BIGINT) AS paid_back_cohorts,
+           AVG(payback_month) AS mean_payback_month
+    FROM sized
+    GROUP BY channel
+)
+SELECT channel, cohorts, mean_ltv_to_cac,
+       CASE WHEN pooled_spend > 0
+            THEN lifetime_dollars / CAST(pooled_spend AS DOUBLE) END AS pooled_ltv_to_cac,
+       paid_back_cohorts, mean_payback_month
+FROM per_channel
+""")
+
+COHORT_PAYBACK_CURVE_SQL = over_view_stack("""
+SELECT m.cohort, m.channel, m.month_index, m.cum_cm_per_customer_cohort, s.cac,
+       m.cum_cm_per_customer_cohort - s.cac AS cm_minus_cac,
+       m.cum_cm_per_customer_cohort >= s.cac AS paid_back
+FROM monthly_cohorts AS m
+LEFT JOIN monthly_channel_summary AS s ON m.cohort = s.cohort AND m.channel = s.channel
+WHERE m.cohort IS NOT NULL AND m.channel IS NOT NULL
+""")
+
+UNMATCHED_CHANNELS_SQL = over_view_stack("""
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(SUM(spend) AS DECIMAL(28,2)) AS spend,
+       CAST(SUM(new_customers) AS BIGINT) AS new_customers
+FROM ads_daily AS a
+WHERE NOT EXISTS (SELECT 1 FROM finance_drivers AS f WHERE f.channel = a.channel)
+GROUP BY channel
+""")
+
+DUPLICATE_FACT_ROWS_SQL = """
+WITH google AS (
+    SELECT 'google' AS feed, date, customer_id AS account, campaign_id,
+           ad_group_id AS group_id, ad_id, network || '/' || device AS segment,
+           CAST(COUNT(*) AS BIGINT) AS rows,
+           CAST(COUNT(DISTINCT extracted_at) + MAX(CASE WHEN extracted_at IS NULL THEN 1 ELSE 0 END)
+                AS BIGINT) AS versions,
+           CAST(COUNT(*) - COUNT(DISTINCT g) AS BIGINT) AS identical
+    FROM google_ads_daily AS g
+    GROUP BY date, customer_id, campaign_id, ad_group_id, ad_id, network, device
+    HAVING COUNT(*) >= 2
+), meta AS (
+    SELECT 'meta' AS feed, date, account_id AS account, campaign_id,
+           adset_id AS group_id, ad_id, placement AS segment,
+           CAST(COUNT(*) AS BIGINT) AS rows,
+           CAST(COUNT(DISTINCT extracted_at) + MAX(CASE WHEN extracted_at IS NULL THEN 1 ELSE 0 END)
+                AS BIGINT) AS versions,
+           CAST(COUNT(*) - COUNT(DISTINCT m) AS BIGINT) AS identical
+    FROM meta_ads_daily AS m
+    GROUP BY date, account_id, campaign_id, adset_id, ad_id, placement
+    HAVING COUNT(*) >= 2
+)
+SELECT * FROM google UNION ALL SELECT * FROM meta
+"""
+
+SPEND_RECONCILIATION_SQL = over_view_stack("""
+, raw AS (
+    SELECT date, channel, spend, new_customers FROM google_ads_daily
+    UNION ALL
+    SELECT date, channel, spend, new_customers FROM meta_ads_daily
+), raw_totals AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS cohort, channel,
+           CAST(SUM(spend) AS DECIMAL(28,2)) AS raw_spend,
+           CAST(SUM(new_customers) AS BIGINT) AS raw_new_customers
+    FROM raw GROUP BY 1, 2
+), fact_totals AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS cohort, channel,
+           CAST(SUM(spend) AS DECIMAL(28,2)) AS fact_spend
+    FROM ads_daily GROUP BY 1, 2
+), campaign_totals AS (
+    SELECT month AS cohort, channel, CAST(SUM(spend) AS DECIMAL(28,2)) AS campaign_spend
+    FROM channel_campaign_monthly_pnl GROUP BY 1, 2
+)
+SELECT s.cohort, s.channel, r.raw_spend, f.fact_spend, s.spend AS summary_spend,
+       c.campaign_spend, r.raw_new_customers, s.new_customers AS summary_new_customers,
+       (r.raw_spend IS NOT DISTINCT FROM f.fact_spend)
+         AND (r.raw_spend IS NOT DISTINCT FROM s.spend)
+         AND (r.raw_spend IS NOT DISTINCT FROM c.campaign_spend)
+         AND (r.raw_new_customers IS NOT DISTINCT FROM s.new_customers) AS matches
+FROM monthly_channel_summary AS s
+LEFT JOIN raw_totals AS r
+  ON r.cohort IS NOT DISTINCT FROM s.cohort AND r.channel IS NOT DISTINCT FROM s.channel
+LEFT JOIN fact_totals AS f
+  ON f.cohort IS NOT DISTINCT FROM s.cohort AND f.channel IS NOT DISTINCT FROM s.channel
+LEFT JOIN campaign_totals AS c
+  ON c.cohort IS NOT DISTINCT FROM s.cohort AND c.channel IS NOT DISTINCT FROM s.channel
+""")
+
+LOAD_GOOGLE_ADS_SQL = "SELECT * FROM google_ads_daily"
+LOAD_META_ADS_SQL = "SELECT * FROM meta_ads_daily"
+LOAD_FINANCE_DRIVERS_SQL = "SELECT * FROM finance_drivers"
+LOAD_RETENTION_CURVE_SQL = "SELECT * FROM retention_curve"
+LOAD_ARPU_CURVE_SQL = "SELECT * FROM arpu_curve"
+REPLACE_TABLE_SQL = "SELECT * FROM finance_drivers"
+
+REFRESH_UNIT_ECONOMICS_SQL = CHANNEL_CAMPAIGN_MONTHLY_PNL_SQL
+PUBLISH_VIEWS_SQL = CHANNEL_CAMPAIGN_MONTHLY_PNL_SQL
