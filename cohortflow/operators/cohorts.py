@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
-from cohortflow.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from cohortflow.operators.sizing import MAX_HORIZON_MONTHS, bounded_list
 from cohortflow.schemas import COHORT_KEY, MONEY_SUM, MONTHLY_COHORTS_COLUMNS
 
 DRIVER_COLUMNS = [
@@ -54,7 +54,7 @@ def attach_finance_drivers(summary: DataFrame, finance: DataFrame) -> DataFrame:
     DEFAULT row is not a fallback, and a channel with two driver rows
     appears twice.
     """
-    drivers = bounded_broadcast(finance.select("channel", *DRIVER_COLUMNS))
+    drivers = finance.select("channel", *DRIVER_COLUMNS)
     joined = summary.join(drivers, summary["channel"] == drivers["channel"], "left")
     return joined.select(
         *[summary[c] for c in SUMMARY_COLUMNS], *[drivers[c] for c in DRIVER_COLUMNS]
@@ -66,17 +66,15 @@ def _expand_over_curve(df: DataFrame, curve: DataFrame, nulls_match: bool) -> Da
 
     Written as a generator plus an equi-join rather than a cross product:
     each row is exploded over the curve's distinct month indexes (a scalar
-    subquery over the small curve), then joined to the curve rows of that
-    month, which restores repeated months. The curve is a hand-kept table
-    whose size is checked before it is shipped to executors.
+    subquery over the small curve, bounded in the plan), then joined to the
+    curve rows of that month, which restores repeated months. The curve side
+    of the join is a hand-kept table the planner broadcasts by size.
     """
-    if not row_count_at_most(curve, MAX_BROADCAST_ROWS):
-        raise ValueError(
-            f"a month-indexed curve holds more than {MAX_BROADCAST_ROWS} rows; "
-            "it is not a monthly horizon"
-        )
+    distinct_months = F.array_distinct(
+        F.collect_list(F.struct(F.col("month_index").alias("m")))
+    )
     months = curve.agg(
-        F.array_distinct(F.collect_list(F.struct(F.col("month_index").alias("m"))))
+        bounded_list(distinct_months, MAX_HORIZON_MONTHS, "the projection horizon")
     ).scalar()
     exploded = (
         df.select("*", F.explode(months).alias("_curve_month_struct"))
@@ -88,7 +86,7 @@ def _expand_over_curve(df: DataFrame, curve: DataFrame, nulls_match: bool) -> Da
         if nulls_match
         else exploded["month_index"] == right["_curve_month"]
     )
-    return exploded.join(F.broadcast(right), key, "inner").drop("_curve_month")
+    return exploded.join(right, key, "inner").drop("_curve_month")
 
 
 def expand_retention_horizon(df: DataFrame, retention: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def expand_retention_horizon(df: DataFrame, retention: DataFrame) -> DataFrame:
 
 def attach_arpu(df: DataFrame, arpu: DataFrame) -> DataFrame:
     """Inner join of ARPU on month_index; months missing from the curve drop out."""
-    curve = bounded_broadcast(arpu.select("month_index", F.col("arpu_t").alias("arpu")))
+    curve = arpu.select("month_index", F.col("arpu_t").alias("arpu"))
     return df.join(curve, "month_index", "inner").select(*df.columns, "arpu")
 
 

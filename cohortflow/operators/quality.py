@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
-from cohortflow.operators.sizing import bounded_broadcast
 from cohortflow.schemas import COHORT_KEY, MONEY_SUM
 
 
@@ -29,7 +28,7 @@ def unmatched_channels(ads: DataFrame, finance: DataFrame) -> DataFrame:
         F.sum("spend").cast(MONEY_SUM).alias("spend"),
         F.sum("new_customers").alias("new_customers"),
     )
-    drivers = bounded_broadcast(finance.select("channel").distinct())
+    drivers = finance.select("channel").distinct()
     return per_channel.join(
         drivers, per_channel["channel"] == drivers["channel"], "left_anti"
     )
@@ -109,10 +108,16 @@ def _totals(df: DataFrame, month: str, prefix: str, customers: bool = True) -> D
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on (cohort, channel) where NULL keys match each other."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_right_{k}") for k in COHORT_KEY],
+        *[c for c in right.columns if c not in COHORT_KEY],
+    )
     cond = reduce(
-        lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in COHORT_KEY]
+        lambda a, b: a & b,
+        [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in COHORT_KEY],
     )
-    return left.join(right, cond, "left").drop(*[right[k] for k in COHORT_KEY])
+    return left.join(renamed, cond, "left").drop(*[f"_right_{k}" for k in COHORT_KEY])
 
 
 def spend_reconciliation(

@@ -1,27 +1,25 @@
-"""Size checks in front of broadcasts.
-
-The assumption tables are hand-kept and small, but nothing enforces that. A
-side is broadcast only after a bounded count shows it is under the limit;
-otherwise the join is left to the planner, which shuffles both sides (and
-adaptive execution may still broadcast it once its real size is measured).
+"""Size bounds for the data that is shipped whole to every executor.
+
+Joins against the assumption tables carry no broadcast hints: the planner
+broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides,
+and adaptive execution repeats that check against the measured size of
+every shuffled side at run time. The one value built on the driver, the list
+of horizon months, is guarded inside the plan itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rows of an assumption table that may be shipped whole to every executor.
-# One row per channel or per month since acquisition: a few hundred in
-# practice, so this leaves ample room while bounding executor memory.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1."""
-    return df.limit(limit + 1).count() <= limit
+# Distinct months since acquisition a horizon may hold: a century of monthly
+# indexes, far beyond any real curve, while keeping the list a few kilobytes.
+MAX_HORIZON_MONTHS = 1_200
 
 
-def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``limit`` rows, else as is."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def bounded_list(values: Column, limit: int, what: str) -> Column:
+    """``values`` (an array) when it has at most ``limit`` elements; else the query fails."""
+    return F.when(F.size(values) <= limit, values).otherwise(
+        F.raise_error(F.lit(f"{what} holds more than {limit} entries"))
+    )

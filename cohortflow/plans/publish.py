@@ -11,20 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.functions.metrics import cohort_month
 from cohortflow.operators.dictionary import with_column_comments
 from cohortflow.plans.pipeline import OUTPUT_NAMES
 from cohortflow.sources.tables import replace_table
 
 # Month column each stored output is partitioned by. Every join, grouping and
-# window behind an output stays within one such month.
+# window behind an output stays within one such month. The daily fact table
+# gets a delivery-month column for this; its published view leaves it out.
 OUTPUT_PARTITIONS = {
-    "ads_daily": "date",
+    "ads_daily": "month",
     "monthly_channel_summary": "cohort",
     "monthly_cohorts": "cohort",
     "ltv_cac": "cohort",
     "channel_campaign_monthly_pnl": "month",
 }
 
+# Sort keys that spread the fact rows of one day over several write tasks, so
+# a day or a campaign holding a large share of the rows never lands in one.
+_FACT_CLUSTER = ["date", "campaign_id", "ad_id"]
+
 VIEW_PREFIX = "stg_"
 
 
@@ -41,10 +47,25 @@ def read_stored(spark: SparkSession, namespace: str, name: str, columns: list[st
     return spark.table(table_name(namespace, name)).select(*columns)
 
 
+def storage_frame(name: str, df: DataFrame) -> DataFrame:
+    """An output laid out for storage: partition column present, rows clustered by it.
+
+    The fact table is range-partitioned on (date, campaign, ad), so each
+    write task covers a contiguous stretch of days and writes to one or two
+    month folders; the aggregated outputs are hash-partitioned on their
+    month, one file per month.
+    """
+    if name == "ads_daily":
+        return df.withColumn("month", cohort_month("date")).repartitionByRange(*_FACT_CLUSTER)
+    return df.repartition(OUTPUT_PARTITIONS[name])
+
+
 def store_output(df: DataFrame, namespace: str, name: str) -> DataFrame:
     """Replace the stored table of one output whole; returns it in output column order."""
     stored = replace_table(
-        with_column_comments(df), table_name(namespace, name), [OUTPUT_PARTITIONS[name]]
+        with_column_comments(storage_frame(name, df)),
+        table_name(namespace, name),
+        [OUTPUT_PARTITIONS[name]],
     )
     return stored.select(*df.columns)
 

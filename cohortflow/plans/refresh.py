@@ -27,6 +27,7 @@ from cohortflow.plans.publish import (
     OUTPUT_PARTITIONS,
     publish_views,
     read_stored,
+    storage_frame,
     store_output,
     table_name,
 )
@@ -170,5 +171,5 @@ def refresh_changed_months(
             table = table_name(namespace, name)
             column = OUTPUT_PARTITIONS[name]
             _drop_month_partitions(spark, table, column, starts)
-            df.select(*spark.table(table).columns).write.insertInto(table)
+            storage_frame(name, df).select(*spark.table(table).columns).write.insertInto(table)
     return read_stored(spark, namespace, "ltv_cac", LTV_CAC_COLUMNS)

@@ -57,6 +57,8 @@ def read_source(
     wanted = [f.name for f in schema.fields]
     if found != wanted:
         raise SchemaMismatch(f"{path}: columns {found} differ from declared {wanted}")
+    if [f.dataType for f in df.schema.fields] == [f.dataType for f in schema.fields]:
+        return df
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
