@@ -16,38 +16,43 @@ MONEY_SUM = T.DecimalType(28, 2)
 MARGIN_EXACT = T.DecimalType(18, 10)
 
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+STRING, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampType()
+BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 GOOGLE_ADS_SCHEMA = _struct(
-    "date DATE, customer_id STRING, campaign_id STRING, campaign_name STRING, "
-    "ad_group_id STRING, ad_group_name STRING, ad_id STRING, ad_name STRING, "
-    "network STRING, device STRING, channel STRING, currency STRING, "
-    "impressions BIGINT, clicks BIGINT, spend DECIMAL(18,2), conversions BIGINT, "
-    "conversion_value DECIMAL(18,2), new_customers BIGINT, repeat_orders BIGINT, "
-    "conversion_action STRING, extracted_at TIMESTAMP"
+    ("date", DATE), ("customer_id", STRING), ("campaign_id", STRING),
+    ("campaign_name", STRING), ("ad_group_id", STRING), ("ad_group_name", STRING),
+    ("ad_id", STRING), ("ad_name", STRING), ("network", STRING), ("device", STRING),
+    ("channel", STRING), ("currency", STRING), ("impressions", BIGINT), ("clicks", BIGINT),
+    ("spend", MONEY), ("conversions", BIGINT), ("conversion_value", MONEY),
+    ("new_customers", BIGINT), ("repeat_orders", BIGINT), ("conversion_action", STRING),
+    ("extracted_at", TIMESTAMP),
 )
 
 META_ADS_SCHEMA = _struct(
-    "date DATE, account_id STRING, campaign_id STRING, campaign_name STRING, "
-    "adset_id STRING, adset_name STRING, ad_id STRING, ad_name STRING, "
-    "objective STRING, placement STRING, channel STRING, currency STRING, "
-    "impressions BIGINT, reach BIGINT, clicks BIGINT, conversions BIGINT, "
-    "inline_link_clicks BIGINT, spend DECIMAL(18,2), purchases BIGINT, "
-    "purchase_value DECIMAL(18,2), leads BIGINT, adds_to_cart BIGINT, "
-    "new_customers BIGINT, repeat_orders BIGINT, conversion_action STRING, "
-    "extracted_at TIMESTAMP"
+    ("date", DATE), ("account_id", STRING), ("campaign_id", STRING),
+    ("campaign_name", STRING), ("adset_id", STRING), ("adset_name", STRING),
+    ("ad_id", STRING), ("ad_name", STRING), ("objective", STRING), ("placement", STRING),
+    ("channel", STRING), ("currency", STRING), ("impressions", BIGINT), ("reach", BIGINT),
+    ("clicks", BIGINT), ("conversions", BIGINT), ("inline_link_clicks", BIGINT),
+    ("spend", MONEY), ("purchases", BIGINT), ("purchase_value", MONEY), ("leads", BIGINT),
+    ("adds_to_cart", BIGINT), ("new_customers", BIGINT), ("repeat_orders", BIGINT),
+    ("conversion_action", STRING), ("extracted_at", TIMESTAMP),
 )
 
 FINANCE_DRIVERS_SCHEMA = _struct(
-    "channel STRING, gross_margin_pct DOUBLE, variable_cost_per_order DOUBLE, "
-    "payment_processing_fee_pct DOUBLE, refund_rate_pct DOUBLE"
+    ("channel", STRING), ("gross_margin_pct", DOUBLE), ("variable_cost_per_order", DOUBLE),
+    ("payment_processing_fee_pct", DOUBLE), ("refund_rate_pct", DOUBLE),
 )
 
-RETENTION_CURVE_SCHEMA = _struct("month_index INT, retention_rate_t DOUBLE")
+RETENTION_CURVE_SCHEMA = _struct(("month_index", INT), ("retention_rate_t", DOUBLE))
 
-ARPU_CURVE_SCHEMA = _struct("month_index INT, arpu_t DOUBLE")
+ARPU_CURVE_SCHEMA = _struct(("month_index", INT), ("arpu_t", DOUBLE))
 
 # Column order of the five outputs, as readers expect them.
 ADS_DAILY_COLUMNS = [

@@ -1,0 +1,55 @@
+"""Every job against its SQL statement, on the small odd tables and at scale 0.01.
+
+The odd tables carry NULL keys, repeated rows, variant channel spellings and
+repeated curve months, which is where the definitions are easiest to get
+wrong.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from cohortflow.plans import jobs, jobs_sql
+from tests.sqlcheck import compare, duckdb_connection
+
+ALL_JOBS = [
+    "ads_daily", "normalize_google", "normalize_meta", "union_feeds", "cohort_month",
+    "channel_month_totals", "monthly_channel_summary", "cac", "distinct_cohort_cac",
+    "attach_finance_drivers", "expand_retention_horizon", "attach_arpu", "monthly_cohorts",
+    "active_customers", "revenue", "refunds", "net_revenue", "cogs", "gross_profit",
+    "payment_fees", "variable_costs", "contribution_margin", "cm_per_customer",
+    "cumulative_margin", "attach_cac_to_months", "paid_back_months", "payback_month",
+    "lifetime_value", "attach_cac_to_ltv", "attach_payback", "ltv_cac", "ltv_to_cac",
+    "priority_score", "channel_rank", "campaign_month_totals", "roas", "cac_campaign",
+    "attach_cohort_economics", "channel_campaign_monthly_pnl", "ltv_dollars",
+    "net_value_created", "report_order", "ltv_cac_by_channel", "cohort_payback_curve",
+    "unmatched_channels", "duplicate_fact_rows", "spend_reconciliation",
+    "load_google_ads", "load_meta_ads", "load_finance_drivers", "load_retention_curve",
+    "load_arpu_curve", "replace_table", "publish_views", "refresh_unit_economics",
+]
+HEADLINE_JOBS = [
+    "monthly_channel_summary", "monthly_cohorts", "ltv_cac", "channel_campaign_monthly_pnl",
+    "ltv_cac_by_channel", "cohort_payback_curve", "duplicate_fact_rows", "spend_reconciliation",
+]
+
+
+def _check(spark, folder: str, name: str) -> None:
+    df = getattr(jobs, name)(spark, folder)
+    rows = df.collect()
+    sql = getattr(jobs_sql, f"{name.upper()}_SQL")
+    problems = compare(
+        rows, df.columns, duckdb_connection(folder).sql(sql), ordered=(name == "report_order")
+    )
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_job_matches_sql_on_odd_tables(spark, test_data_dir, name):
+    _check(spark, os.path.join(test_data_dir, "odd"), name)
+
+
+@pytest.mark.parametrize("name", HEADLINE_JOBS)
+def test_job_matches_sql_at_scale(spark, test_data_dir, name):
+    _check(spark, os.path.join(test_data_dir, "sf0.01"), name)
