@@ -24,7 +24,8 @@ from cohortflow.operators import reports as RP
 from cohortflow.plans import publish as PB
 from cohortflow.plans import refresh as RF
 from cohortflow.plans.pipeline import build
-from cohortflow.schemas import CAMPAIGN_KEY, COHORT_KEY
+from cohortflow.schemas import CAMPAIGN_KEY, COHORT_KEY, MONTHLY_COHORTS_COLUMNS
+from cohortflow.session import cut_lineage
 from cohortflow.sources import tables as TB
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
 
@@ -43,6 +44,16 @@ def _summary(inp: AdInputs) -> DataFrame:
     return CH.monthly_channel_summary(_ads(inp))
 
 
+def _shared_summary(inp: AdInputs) -> DataFrame:
+    """The channel summary checkpointed, for jobs that read it on two branches.
+
+    Each branch is optimized on its own (filters on the join keys are pushed
+    into one of them), so they would not share a scan; the checkpoint holds
+    only months x channels rows and makes the feeds be read once.
+    """
+    return cut_lineage(_summary(inp))
+
+
 def _projected(inp: AdInputs) -> DataFrame:
     return CH.project_cohorts(_summary(inp), inp.finance, inp.retention, inp.arpu)
 
@@ -209,7 +220,9 @@ def cumulative_margin(spark: SparkSession, folder: str) -> DataFrame:
 def attach_cac_to_months(spark: SparkSession, folder: str) -> DataFrame:
     """Projected months with their cohort's CAC."""
     inp = _inputs(spark, folder)
-    return LT.attach_cac_to_months(_cohorts(inp), _summary(inp))
+    summary = _shared_summary(inp)
+    cohorts = CH.monthly_cohorts(summary, inp.finance, inp.retention, inp.arpu)
+    return LT.attach_cac_to_months(cohorts, summary)
 
 
 def paid_back_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,15 +244,22 @@ def lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_cac_to_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime value joined to the cohort's distinct CAC."""
-    inp = _inputs(spark, folder)
-    return LT.attach_cac_to_ltv(
-        LT.lifetime_value(_cohorts(inp)), LT.distinct_cohort_cac(_summary(inp))
-    )
+    return _ltv_with_cac(_inputs(spark, folder))[0]
+
+
+def _ltv_with_cac(inp: AdInputs) -> tuple[DataFrame, DataFrame]:
+    summary = _shared_summary(inp)
+    projected = CH.project_cohorts(summary, inp.finance, inp.retention, inp.arpu)
+    cohorts = projected.select(*MONTHLY_COHORTS_COLUMNS)
+    ltv = LT.attach_cac_to_ltv(LT.lifetime_value(cohorts), LT.distinct_cohort_cac(summary))
+    return ltv, projected
 
 
 def attach_payback(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime value and CAC with the payback month."""
-    return LT.attach_payback(attach_cac_to_ltv(spark, folder), payback_month(spark, folder))
+    ltv, projected = _ltv_with_cac(_inputs(spark, folder))
+    keyed = projected.where(F.col("cohort").isNotNull() & F.col("channel").isNotNull())
+    return LT.attach_payback(ltv, LT.payback_month(LT.paid_back_months(keyed)))
 
 
 def ltv_cac(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,15 +303,25 @@ def cac_campaign(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _economics(spark: SparkSession, folder: str):
+    """All outputs, with the campaign rollup checkpointed so the feeds are read once.
+
+    The P&L uses the rollup twice (for the cohort economics and for the
+    campaign rows); the two uses are planned with different pruning, so
+    without the checkpoint each would scan the feeds.
+    """
+    return RF.build_materialized(_inputs(spark, folder))
+
+
 def attach_cohort_economics(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-month totals with their cohort's lifetime metrics."""
-    economics = build(_inputs(spark, folder))
+    economics = _economics(spark, folder)
     return CP.attach_cohort_economics(economics.campaign_month_totals, economics.ltv_cac)
 
 
 def channel_campaign_monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-month profit and loss."""
-    return build(_inputs(spark, folder)).channel_campaign_monthly_pnl
+    return _economics(spark, folder).channel_campaign_monthly_pnl
 
 
 def ltv_dollars(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,13 +344,19 @@ def report_order(spark: SparkSession, folder: str) -> DataFrame:
 def ltv_cac_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Per-channel summary behind the LTV-to-CAC chart."""
     inp = _inputs(spark, folder)
-    return RP.ltv_cac_by_channel(_ltv_cac(inp), _summary(inp))
+    summary = _shared_summary(inp)
+    ltv = LT.ltv_cac_from_projection(
+        CH.project_cohorts(summary, inp.finance, inp.retention, inp.arpu)
+    )
+    return RP.ltv_cac_by_channel(ltv, summary)
 
 
 def cohort_payback_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative margin against CAC per cohort-month, behind the payback chart."""
     inp = _inputs(spark, folder)
-    return RP.cohort_payback_curve(_cohorts(inp), _summary(inp))
+    summary = _shared_summary(inp)
+    cohorts = CH.monthly_cohorts(summary, inp.finance, inp.retention, inp.arpu)
+    return RP.cohort_payback_curve(cohorts, summary)
 
 
 # Data quality.
@@ -340,7 +376,7 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 def spend_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and customers compared across feeds, facts, summary and campaign P&L."""
     inp = _inputs(spark, folder)
-    economics = build(inp)
+    economics = RF.build_materialized(inp)
     return QA.spend_reconciliation(
         inp.google, inp.meta, economics.ads_daily, _summary(inp),
         economics.channel_campaign_monthly_pnl,
@@ -385,7 +421,7 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five outputs as views; returns the campaign P&L read by its view name."""
-    published = PB.publish_views(build(_inputs(spark, folder)).outputs(), mode="view")
+    published = PB.publish_views(_economics(spark, folder).outputs(), mode="view")
     return spark.table(published["channel_campaign_monthly_pnl"])
 
 
@@ -404,7 +440,7 @@ def source_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary of the five outputs, stored as a table and returned."""
-    outputs = list(build(_inputs(spark, folder)).outputs().values())
+    outputs = list(_economics(spark, folder).outputs().values())
     return TB.replace_table(DC.metrics_dictionary(outputs), "data_dictionary.metrics")
 
 
