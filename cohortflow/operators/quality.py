@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
+from cohortflow.operators.feeds import GOOGLE_FACT_COLUMNS, META_FACT_COLUMNS
 from cohortflow.schemas import COHORT_KEY, MONEY_SUM
 
 
@@ -54,10 +55,10 @@ _DUPLICATE_COLUMNS = [
 def _repeated_grains(feed: DataFrame, name: str, grain: dict) -> DataFrame:
     segment_cols = list(grain["segment"])
     keys = ["date", grain["account"], "campaign_id", grain["group_id"], "ad_id", *segment_cols]
-    # One shuffle, on the grain: whole-row groups and grain groups are both
-    # computed inside the partitions it produces.
-    by_grain = feed.repartition(*keys)
-    whole_rows = by_grain.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Whole rows first, spread by a hash of every column, then the grain. Both
+    # levels aggregate partially before their shuffle, so a grain holding a
+    # large share of the rows reaches the second shuffle as one row per task.
+    whole_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
     extracted = F.col("extracted_at")
     per_grain = whole_rows.groupBy(*keys).agg(
         F.sum("_n").alias("rows"),
@@ -120,26 +121,46 @@ def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(renamed, cond, "left").drop(*[f"_right_{k}" for k in COHORT_KEY])
 
 
+def _feed_totals(google: DataFrame, meta: DataFrame) -> DataFrame:
+    """Raw and daily-fact totals per cohort in one pass over each feed.
+
+    Each raw row is read once and contributes its export columns (raw) and
+    its fact-table columns (through the same mapping that builds the daily
+    fact table) to one aggregation.
+    """
+    def sides(feed: DataFrame, mapping: dict[str, str]) -> DataFrame:
+        return feed.select(
+            M.cohort_month("date").alias("cohort"),
+            "channel",
+            F.col("spend").alias("raw_spend_part"),
+            F.col("new_customers").alias("raw_customers_part"),
+            F.col(mapping["spend"]).alias("fact_spend_part"),
+        )
+
+    rows = sides(google, GOOGLE_FACT_COLUMNS).unionByName(sides(meta, META_FACT_COLUMNS))
+    return rows.groupBy(*COHORT_KEY).agg(
+        F.sum("raw_spend_part").cast(MONEY_SUM).alias("raw_spend"),
+        F.sum("raw_customers_part").alias("raw_new_customers"),
+        F.sum("fact_spend_part").cast(MONEY_SUM).alias("fact_spend"),
+    )
+
+
 def spend_reconciliation(
-    google: DataFrame, meta: DataFrame, ads: DataFrame, summary: DataFrame, pnl: DataFrame
+    google: DataFrame, meta: DataFrame, summary: DataFrame, pnl: DataFrame
 ) -> DataFrame:
     """Spend and new customers per cohort along every path from the feeds.
 
-    Raw feeds, the daily fact table, the channel summary and the campaign
-    P&L are totalled independently and compared; NULL equals NULL.
+    Raw feeds and the daily fact table are totalled in one pass; the channel
+    summary and the campaign P&L are the pipeline's own outputs. All are
+    compared per (cohort, channel); NULL equals NULL.
     """
-    raw = google.select("date", "channel", "spend", "new_customers").unionByName(
-        meta.select("date", "channel", "spend", "new_customers")
-    )
-    raw_totals = _totals(raw.withColumn("_m", M.cohort_month("date")), "_m", "raw")
-    fact_totals = _totals(ads.withColumn("_m", M.cohort_month("date")), "_m", "fact", customers=False)
     campaign_totals = _totals(pnl, "month", "campaign", customers=False)
     base = summary.select(
         *COHORT_KEY,
         F.col("spend").alias("summary_spend"),
         F.col("new_customers").alias("summary_new_customers"),
     )
-    joined = reduce(_null_safe_join, [base, raw_totals, fact_totals, campaign_totals])
+    joined = reduce(_null_safe_join, [base, _feed_totals(google, meta), campaign_totals])
     spend = F.col("raw_spend")
     matches = (
         spend.eqNullSafe(F.col("fact_spend"))

@@ -378,7 +378,7 @@ def spend_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     economics = RF.build_materialized(inp)
     return QA.spend_reconciliation(
-        inp.google, inp.meta, economics.ads_daily, _summary(inp),
+        inp.google, inp.meta, economics.monthly_channel_summary,
         economics.channel_campaign_monthly_pnl,
     )
 

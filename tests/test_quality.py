@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cohortflow.operators import quality as QA
 from cohortflow.operators.feeds import ads_daily
 from cohortflow.plans.pipeline import build
-from cohortflow.operators.cohorts import monthly_channel_summary
 from tests.builders import golden_inputs, google_feed, meta_feed, rows_by
 
 
@@ -44,8 +43,7 @@ def test_spend_reconciliation_matches_everywhere(spark):
     inputs = golden_inputs(spark)
     out = build(inputs)
     rec = QA.spend_reconciliation(
-        inputs.google, inputs.meta, out.ads_daily,
-        monthly_channel_summary(out.ads_daily), out.channel_campaign_monthly_pnl,
+        inputs.google, inputs.meta, out.monthly_channel_summary, out.channel_campaign_monthly_pnl
     )
     rows = rec.collect()
     assert len(rows) == 10
