@@ -163,33 +163,28 @@ def project_cohorts(
     n, r, a = F.col("new_customers"), F.col("retention_rate"), F.col("arpu")
     g, v = F.col("gross_margin_pct"), F.col("variable_cost_per_order")
     f, rho = F.col("payment_processing_fee_pct"), F.col("refund_rate_pct")
-    step1 = x.select(
-        "cohort", "channel", "month_index", "new_customers", "retention_rate", "arpu",
-        "cac", *DRIVER_COLUMNS,
-        M.active_customers(n, r).alias("active_customers"),
-    )
-    step2 = step1.withColumn("revenue", M.revenue("active_customers", a))
-    step3 = step2.select(
-        "*",
-        M.refunds("revenue", rho).alias("refunds"),
-        M.net_revenue("revenue", rho).alias("net_revenue"),
-    )
-    net = F.col("net_revenue")
-    step4 = step3.select(
-        "*",
+    # One projection of composed expressions; code generation evaluates each
+    # shared subexpression (active customers, revenue, net revenue) once.
+    active = M.active_customers(n, r)
+    gross_revenue = M.revenue(active, a)
+    net = M.net_revenue(gross_revenue, rho)
+    gross = M.gross_profit(net, g)
+    fees = M.payment_fees(net, f)
+    variable = M.variable_costs(active, v)
+    measures = x.select(
+        "cohort", "channel", "month_index", "new_customers", "retention_rate", "arpu", "cac",
+        active.alias("active_customers"),
+        gross_revenue.alias("revenue"),
+        M.refunds(gross_revenue, rho).alias("refunds"),
+        net.alias("net_revenue"),
         M.cogs(net, g).alias("cogs"),
-        M.gross_profit(net, g).alias("gross_profit"),
-        M.payment_fees(net, f).alias("payment_fees"),
-        M.variable_costs("active_customers", v).alias("variable_costs"),
-    )
-    step5 = step4.select(
-        "*",
-        M.contribution_margin("gross_profit", "payment_fees", "variable_costs").alias(
-            "contribution_margin"
-        ),
+        gross.alias("gross_profit"),
+        fees.alias("payment_fees"),
+        variable.alias("variable_costs"),
+        M.contribution_margin(gross, fees, variable).alias("contribution_margin"),
         M.cm_per_customer(n, r, a, rho, g, f, v).alias("cm_per_customer"),
     )
-    return cumulative_margin(step5)
+    return cumulative_margin(measures)
 
 
 def monthly_cohorts(
