@@ -129,8 +129,12 @@ def metrics_dictionary(outputs: list[DataFrame]) -> DataFrame:
 
 
 def with_column_comments(df: DataFrame) -> DataFrame:
-    """``df`` with each known column's description attached as its comment."""
-    described = {c: DESCRIPTIONS[c] for c in df.columns if c in DESCRIPTIONS}
-    for name, text in described.items():
-        df = df.withMetadata(name, {"comment": text})
-    return df
+    """``df`` with each known column's description attached as its comment (one projection)."""
+    columns = []
+    for field in df.schema.fields:
+        text = DESCRIPTIONS.get(field.name)
+        column = F.col(field.name)
+        if text is not None:
+            column = column.alias(field.name, metadata={**field.metadata, "comment": text})
+        columns.append(column)
+    return df.select(*columns)
