@@ -27,10 +27,6 @@ OUTPUT_PARTITIONS = {
     "channel_campaign_monthly_pnl": "month",
 }
 
-# Sort keys that spread the fact rows of one day over several write tasks, so
-# a day or a campaign holding a large share of the rows never lands in one.
-_FACT_CLUSTER = ["date", "campaign_id", "ad_id"]
-
 VIEW_PREFIX = "stg_"
 
 
@@ -50,14 +46,16 @@ def read_stored(spark: SparkSession, namespace: str, name: str, columns: list[st
 def storage_frame(name: str, df: DataFrame) -> DataFrame:
     """An output laid out for storage: partition column present, rows clustered by it.
 
-    The fact table is range-partitioned on (date, campaign, ad), so each
-    write task covers a contiguous stretch of days and writes to one or two
-    month folders; the aggregated outputs are hash-partitioned on their
-    month, one file per month.
+    Rows are rebalanced by their month: one hash shuffle, after which each
+    write task holds one month (or a slice of one) and writes one file into
+    it. Adaptive execution splits a month larger than the advisory partition
+    size over several tasks and merges small ones, so a month holding a large
+    share of the facts never lands in one task. The fact table gets its
+    delivery-month column first.
     """
     if name == "ads_daily":
-        return df.withColumn("month", cohort_month("date")).repartitionByRange(*_FACT_CLUSTER)
-    return df.repartition(OUTPUT_PARTITIONS[name])
+        df = df.withColumn("month", cohort_month("date"))
+    return df.hint("rebalance", OUTPUT_PARTITIONS[name])
 
 
 def store_output(df: DataFrame, namespace: str, name: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Full and incremental refresh of the stored outputs.
 
-``refresh_unit_economics`` is the whole run: validate and load the five
-inputs, rebuild the five outputs from the freshly loaded tables, store and
-publish them. Every step replaces its target whole, so a run stopped at any
-point and started again ends in the same state, and an input that fails
-validation stops the run before any table changes.
+``refresh_unit_economics`` is the whole run: load the five inputs, rebuild
+the five outputs from the freshly loaded tables, store and publish them. All
+five inputs are parsed into staging tables before any is swapped in, so an
+input that fails to parse stops the run before any table changes. Every step
+replaces its target whole, so a run stopped at any point and started again
+ends in the same state.
 
 ``refresh_changed_months`` recomputes only the delivery months whose feed
 rows changed. This is exact because every join, grouping and window behind
@@ -41,7 +42,7 @@ from cohortflow.schemas import (
 from cohortflow.session import cut_lineage
 from cohortflow.sources import files
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
-from cohortflow.sources.tables import replace_table, validate
+from cohortflow.sources.tables import stage_table, swap_in
 
 # Where each input is stored.
 INPUT_TABLES = {
@@ -103,11 +104,10 @@ def refresh_unit_economics(
     ``sources`` maps each input name to its files (CSV or Parquet). Returns
     the stored campaign P&L.
     """
-    frames = {name: _READERS[name](spark, sources[name]) for name in INPUT_NAMES}
-    for df in frames.values():
-        validate(df)
     for name in INPUT_NAMES:
-        replace_table(frames[name], input_tables[name])
+        stage_table(_READERS[name](spark, sources[name]), input_tables[name])
+    for name in INPUT_NAMES:
+        swap_in(spark, input_tables[name])
     loaded = AdInputs.from_tables(spark, input_tables)
     store_outputs(build_materialized(loaded), namespace)
     stored = stored_outputs(spark, namespace)

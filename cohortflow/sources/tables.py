@@ -1,19 +1,22 @@
 """Loading inputs into catalog tables, and replacing tables whole.
 
-A load first parses the whole input (a write to Spark's ``noop`` sink), so a
-bad header or an unparseable value fails before the target table is touched;
-only then is the table replaced. Replacing is idempotent: the same rows give
-the same table on every rerun.
+A replacement writes the new rows to a staging table next to the target and
+only then swaps it in (drop the old table, rename the staging table). The
+input is parsed once, by that write: a bad header or an unparseable value
+fails it before the target is touched, and the swap itself is two catalog
+operations, not a rewrite of data. Replacing is idempotent: the same rows give
+the same table on every rerun, and a run stopped before the swap leaves the
+target as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.session import cut_lineage
 from cohortflow.sources import files
 
+STAGING_SUFFIX = "__staging"
+
 
 def ensure_namespace(spark: SparkSession, table_name: str) -> None:
     """Create the namespace of a qualified table name when it is missing."""
@@ -22,40 +25,49 @@ def ensure_namespace(spark: SparkSession, table_name: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
 
 
-def validate(df: DataFrame) -> DataFrame:
-    """Parse every row of ``df`` without writing it anywhere; raises on bad input."""
-    df.write.format("noop").mode("overwrite").save()
-    return df
+def staging_name(name: str) -> str:
+    return f"{name}{STAGING_SUFFIX}"
+
+
+def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    """Write the rows of ``df`` to the staging table of ``name``; returns its name.
+
+    This is the one pass over the input. Reading ``name`` itself is allowed,
+    since the target is not written here.
+    """
+    ensure_namespace(df.sparkSession, name)
+    staging = staging_name(name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(staging)
+    return staging
+
+
+def swap_in(spark: SparkSession, name: str, partitioned: bool = False) -> DataFrame:
+    """Replace table ``name`` with its staging table; returns the table."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging_name(name)} RENAME TO {name}")
+    if partitioned:
+        # A rename moves the table's folder; register the month folders at
+        # their new place.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` whole with the rows of ``df``; returns the table.
 
-    The namespace is created when missing. When ``df`` reads the table it
-    replaces, Spark refuses before writing anything; the rows are then first
-    materialized as a reliable checkpoint, so nothing is lost.
+    The namespace is created when missing, and ``df`` may read the table it
+    replaces.
     """
-    spark = df.sparkSession
-    ensure_namespace(spark, name)
-
-    def write(frame: DataFrame) -> None:
-        writer = frame.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
-
-    try:
-        write(df)
-    except AnalysisException as err:
-        if err.getCondition() != "UNSUPPORTED_OVERWRITE.TABLE":
-            raise
-        write(cut_lineage(df))
-    return spark.table(name)
+    stage_table(df, name, partition_by)
+    return swap_in(df.sparkSession, name, bool(partition_by))
 
 
 def load_table(df: DataFrame, name: str) -> DataFrame:
-    """Validate ``df`` completely, then replace table ``name`` with it."""
-    return replace_table(validate(df), name)
+    """Parse ``df`` completely into a staging table, then swap it in as ``name``."""
+    return replace_table(df, name)
 
 
 def load_google_ads(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
