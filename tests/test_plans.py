@@ -67,3 +67,13 @@ def test_lifetime_metrics_need_no_extra_shuffle(spark, folder):
     hash_exchanges = [l for l in plan.splitlines() if "Exchange hashpartitioning" in l]
     assert len(hash_exchanges) == 2, plan
     assert "Exchange hashpartitioning(cohort" in hash_exchanges[0]
+
+
+def test_stored_facts_are_rebalanced_by_month_without_sampling(spark, folder):
+    from cohortflow.plans.publish import storage_frame
+
+    plan = _plan(storage_frame("ads_daily", jobs.ads_daily(spark, folder)))
+    exchanges = [l for l in plan.splitlines() if "Exchange" in l]
+    assert len(exchanges) == 1, plan
+    assert "hashpartitioning(month" in exchanges[0] and "REBALANCE_PARTITIONS_BY_COL" in exchanges[0]
+    assert "rangepartitioning" not in plan
