@@ -54,8 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint in the shared folder.
 
-    Used where a result feeds several later steps, or where a step would
-    otherwise read the table it is about to replace.
+    Used where a result feeds several later steps, so the work behind it runs
+    once and a lost executor never sends those steps back to the feeds.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
