@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortflow.schemas import MARGIN_EXACT
+from cohortflow.schemas import MARGIN_EXACT, RATIO_EXACT
 
 ColumnOrName = Column | str
 
@@ -114,6 +114,27 @@ def exact_margin(margin: ColumnOrName) -> Column:
     return _c(margin).cast(MARGIN_EXACT)
 
 
+def order_free_sum(values: ColumnOrName) -> Column:
+    """Aggregate: the sum of a double column, the same whatever order rows meet in.
+
+    Finite values are summed as 14-place decimals, exactly. NaN and the
+    infinities absorb any finite total, and their own double sum does not
+    depend on order, so a group holding one gives that sum. NULL when every
+    value is NULL.
+    """
+    v = _c(values)
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    exact = F.sum(F.when(finite, v.cast(RATIO_EXACT)))
+    absorbing = F.sum(F.when(~finite, v))
+    return F.coalesce(absorbing, exact.cast("double"))
+
+
+def order_free_mean(values: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-NULL values of a double column, order-free."""
+    count = F.count(_c(values))
+    return F.when(count > 0, order_free_sum(values) / count)
+
+
 def ltv_to_cac(ltv: ColumnOrName, acquisition_cost: ColumnOrName) -> Column:
     """Lifetime value per acquisition dollar; NULL unless cac > 0."""
     k = _c(acquisition_cost)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions import metrics as M
 from cohortflow.schemas import COHORT_KEY
 
 
@@ -22,7 +23,8 @@ def ltv_cac_by_channel(ltv: DataFrame, summary: DataFrame) -> DataFrame:
 
     Pooled LTV/CAC weighs cohorts by size: the lifetime margin of all the
     channel's customers over all its spend, counting only cohorts whose LTV,
-    customer count and spend are known.
+    customer count and spend are known. Sums and means over cohorts are
+    order-free, so the figures do not change with the partitioning.
     """
     sized = ltv.join(
         summary.select(*COHORT_KEY, "new_customers", "spend"), COHORT_KEY, "left"
@@ -36,8 +38,8 @@ def ltv_cac_by_channel(ltv: DataFrame, summary: DataFrame) -> DataFrame:
     pooled_spend = F.when(known, F.col("spend"))
     per_channel = sized.groupBy("channel").agg(
         F.count(F.lit(1)).alias("cohorts"),
-        F.avg("ltv_to_cac").alias("mean_ltv_to_cac"),
-        F.sum(lifetime_dollars).alias("_lifetime_dollars"),
+        M.order_free_mean("ltv_to_cac").alias("mean_ltv_to_cac"),
+        M.order_free_sum(lifetime_dollars).alias("_lifetime_dollars"),
         F.sum(pooled_spend).alias("_pooled_spend"),
         F.count("payback_month").alias("paid_back_cohorts"),
         F.avg("payback_month").alias("mean_payback_month"),

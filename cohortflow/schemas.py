@@ -14,6 +14,10 @@ MONEY_SUM = T.DecimalType(28, 2)
 # Per-customer margins are summed as exact decimals with ten places so that
 # running totals and lifetime values do not depend on summation order.
 MARGIN_EXACT = T.DecimalType(18, 10)
+# Doubles totalled across cohorts (the channel chart's sums and means) are
+# summed through this decimal, 24 integer digits and 14 places, for the same
+# reason.
+RATIO_EXACT = T.DecimalType(38, 14)
 
 
 STRING, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampType()

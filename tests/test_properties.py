@@ -88,3 +88,20 @@ def test_results_do_not_depend_on_layout(spark, partitions):
     for name, df in build(base).outputs().items():
         other = build(shuffled).outputs()[name]
         assert sorted(map(repr, df.collect())) == sorted(map(repr, other.collect())), name
+
+
+def test_channel_chart_does_not_depend_on_shuffle_partitions(spark, test_data_dir):
+    import os
+
+    from cohortflow.plans import jobs
+
+    folder = os.path.join(test_data_dir, "sf0.01")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "5", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(sorted(map(repr, jobs.ltv_cac_by_channel(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] == results[2]
