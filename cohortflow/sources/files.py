@@ -1,7 +1,7 @@
 """Scans of the two ad feeds and the three assumption tables.
 
 A source is a folder or file of CSV exports (header row, comma separated,
-ISO dates) or of Parquet. The schema is always declared: CSV is parsed with
+ISO dates, timestamps in UTC) or of Parquet. The schema is always declared: CSV is parsed with
 ``FAILFAST`` under the declared types and ``enforceSchema=False`` so that a
 header whose names or order differ fails the scan; Parquet is checked by
 column name and order, then cast to the declared types (ANSI casts fail on
@@ -46,6 +46,8 @@ def read_source(
                 enforceSchema=False,
                 mode="FAILFAST",
                 dateFormat="yyyy-MM-dd",
+                # Export timestamps are UTC, whatever the session's time zone.
+                timeZone="UTC",
                 multiLine=False,
             )
             .csv(path)

@@ -30,7 +30,7 @@ from cohortflow.sources.inputs import AdInputs
 def _landing_stream(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+        reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST", timeZone="UTC")
     return reader.load(path)
 
 
