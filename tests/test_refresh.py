@@ -94,3 +94,15 @@ def test_publish_and_drop_views(spark):
     removed = PB.drop_views(spark)
     assert removed[0] == PB.view_name("channel_campaign_monthly_pnl")
     assert PB.drop_views(spark) == []
+
+
+def test_publish_as_tables_twice_then_drop(spark):
+    outputs = build(golden_inputs(spark)).outputs()
+    for _ in range(2):
+        published = PB.publish_views(outputs, mode="table", namespace="publish_tables")
+        for name, view in published.items():
+            assert spark.catalog.tableExists(f"publish_tables.{name}"), name
+            assert _sorted(spark.table(view)) == _sorted(outputs[name]), name
+    removed = PB.drop_views(spark, namespace="publish_tables")
+    assert len(removed) == 2 * len(OUTPUT_NAMES)
+    assert not any(spark.catalog.tableExists(f"publish_tables.{n}") for n in OUTPUT_NAMES)
