@@ -4,9 +4,8 @@ A source is a folder or file of CSV exports (header row, comma separated,
 ISO dates, timestamps in UTC) or of Parquet. The schema is always declared:
 CSV is parsed with ``FAILFAST`` under the declared types and
 ``enforceSchema=False`` so that a header whose names or order differ fails
-the scan; Parquet is checked by
-column name and order, then cast to the declared types (ANSI casts fail on
-values that do not fit).
+the scan; Parquet is checked by column name and order, then cast to the
+declared types (ANSI casts fail on values that do not fit).
 """
 
 from __future__ import annotations
