@@ -77,3 +77,17 @@ def test_stored_facts_are_rebalanced_by_month_without_sampling(spark, folder):
     assert len(exchanges) == 1, plan
     assert "hashpartitioning(month" in exchanges[0] and "REBALANCE_PARTITIONS_BY_COL" in exchanges[0]
     assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["channel_month_totals", "monthly_channel_summary", "campaign_month_totals",
+     "unmatched_channels", "duplicate_fact_rows"],
+)
+def test_fact_rows_are_aggregated_before_every_shuffle(spark, folder, name):
+    # A hot channel, campaign or grain must reach a shuffle as one row per task.
+    lines = _plan(getattr(jobs, name)(spark, folder)).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert shuffles
+    for i in shuffles:
+        assert "HashAggregate(" in lines[i + 1], "\n".join(lines[i:i + 2])
