@@ -91,3 +91,27 @@ def test_fact_rows_are_aggregated_before_every_shuffle(spark, folder, name):
     assert shuffles
     for i in shuffles:
         assert "HashAggregate(" in lines[i + 1], "\n".join(lines[i:i + 2])
+
+
+def test_changed_month_filter_reaches_the_feed_scans(spark, folder):
+    import datetime as dt
+
+    from cohortflow.plans.refresh import _in_months
+    from cohortflow.sources.inputs import AdInputs
+
+    inp = AdInputs.from_folder(spark, folder)
+
+    def scans(months):
+        plan = _plan(
+            inp.google.where(_in_months("date", months)).select("date", "spend").unionByName(
+                inp.meta.where(_in_months("date", months)).select("date", "spend")
+            )
+        )
+        found = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert len(found) == 2
+        return found
+
+    for line in scans([dt.date(2023, 3, 1)]):
+        assert "GreaterThanOrEqual(date,2023-03-01), LessThan(date,2023-04-01)" in line, line
+    for line in scans([dt.date(2023, 3, 1), dt.date(2024, 7, 1)]):
+        assert "PushedFilters: [Or(And(GreaterThanOrEqual(date,2023-03-01),LessThan(date,2023-04-01))" in line, line
