@@ -8,6 +8,7 @@ on the small summary, and the campaign P&L joins the per-cohort row back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,24 @@ class UnitEconomics:
         return {name: getattr(self, name) for name in OUTPUT_NAMES}
 
 
-def build(inputs: AdInputs, campaigns: DataFrame | None = None) -> UnitEconomics:
-    """Compose all outputs. ``campaigns`` may be a materialized campaign rollup."""
+def build(
+    inputs: AdInputs,
+    campaigns: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> UnitEconomics:
+    """Compose all outputs. ``campaigns`` may be a materialized campaign rollup.
+
+    ``keep``, when given, materializes the projected cohort-months, which the
+    cohort table, ltv_cac and the campaign P&L all read; worth it when all
+    three are written, not when one is.
+    """
     facts = ads_daily(inputs.google, inputs.meta)
     if campaigns is None:
         campaigns = campaign_month_totals(facts)
     summary = summary_from_campaigns(campaigns)
     projected = project_cohorts(summary, inputs.finance, inputs.retention, inputs.arpu)
+    if keep is not None:
+        projected = keep(projected)
     ltv = ltv_cac_from_projection(projected)
     return UnitEconomics(
         ads_daily=facts,

@@ -70,15 +70,17 @@ _READERS = {
 }
 
 
-def build_materialized(inputs: AdInputs) -> UnitEconomics:
+def build_materialized(inputs: AdInputs, keep_projection: bool = False) -> UnitEconomics:
     """The outputs over ``inputs``, with the campaign rollup checkpointed once.
 
     The rollup is the only step that reads the full feeds; every later output
     is computed from the checkpoint, so the feeds are scanned once per run
-    and a lost executor never forces a rescan of them.
+    and a lost executor never forces a rescan of them. With
+    ``keep_projection`` the projected cohort-months (cohorts x horizon rows)
+    are checkpointed too, for runs that write every output.
     """
     campaigns = cut_lineage(campaign_month_totals(ads_daily(inputs.google, inputs.meta)))
-    return build(inputs, campaigns=campaigns)
+    return build(inputs, campaigns=campaigns, keep=cut_lineage if keep_projection else None)
 
 
 def store_outputs(economics: UnitEconomics, namespace: str) -> None:
@@ -109,7 +111,7 @@ def refresh_unit_economics(
     for name in INPUT_NAMES:
         swap_in(spark, input_tables[name])
     loaded = AdInputs.from_tables(spark, input_tables)
-    store_outputs(build_materialized(loaded), namespace)
+    store_outputs(build_materialized(loaded, keep_projection=True), namespace)
     stored = stored_outputs(spark, namespace)
     publish_views(stored, mode="view")
     return stored["channel_campaign_monthly_pnl"]
@@ -166,7 +168,7 @@ def refresh_changed_months(
             retention=inputs.retention,
             arpu=inputs.arpu,
         )
-        economics = build_materialized(changed)
+        economics = build_materialized(changed, keep_projection=True)
         for name, df in economics.outputs().items():
             table = table_name(namespace, name)
             column = OUTPUT_PARTITIONS[name]
