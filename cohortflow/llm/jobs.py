@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import packing, shared, token_files
+from cohortflow.llm import (
+    language,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    shared,
+    token_files,
+)
 
 # Ends a document in the 49k word vocabulary.
 END_ID = 2
@@ -46,3 +55,39 @@ def digest_pieces(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and judge them by rules whose cutoffs reject few good texts of any language."""
+    return quality_rules.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of near duplicates it belongs to."""
+    groups = near_duplicates.near_duplicates(table(spark, folder, "documents"), width=3, max_bits=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a filter learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    found = language.identify(F.col("text"), language.learn_filter(docs))
+    return docs.select("doc_id", shared.held_out("doc_id").alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, by a model learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    model = quality_model.learn_quality(docs, table(spark, folder, "labels"))
+    scored = docs.select(
+        "doc_id", shared.held_out("doc_id").alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: known forms, and strings that look random to a tokenizer."""
+    found = secret_scan.scan(F.col("text"), vocabulary("byte_bpe_50k.tiktoken"))
+    return table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
