@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm import (
+    decontamination,
     language,
+    line_dedup,
     near_duplicates,
     packing,
     quality_model,
@@ -91,3 +93,13 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document: known forms, and strings that look random to a tokenizer."""
     found = secret_scan.scan(F.col("text"), vocabulary("byte_bpe_50k.tiktoken"))
     return table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a passage of the benchmark, and which."""
+    return decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all documents that repeat an earlier one, exactly or nearly, and where that stands."""
+    return line_dedup.find_repeated_lines(table(spark, folder, "documents"))
