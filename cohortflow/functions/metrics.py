@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortflow.schemas import MARGIN_EXACT, RATIO_EXACT
+from cohortflow.schemas import EXACT_BELOW, RATIO_EXACT
 
 ColumnOrName = Column | str
 
@@ -109,24 +109,18 @@ def cm_per_customer(
     return F.when(_c(new_customers) > 0, value)
 
 
-def exact_margin(margin: ColumnOrName) -> Column:
-    """A per-customer margin as a ten-place decimal, for order-independent sums."""
-    return _c(margin).cast(MARGIN_EXACT)
-
-
 def order_free_sum(values: ColumnOrName) -> Column:
     """Aggregate: the sum of a double column, the same whatever order rows meet in.
 
-    Finite values are summed as 14-place decimals, exactly. NaN and the
-    infinities absorb any finite total, and their own double sum does not
-    depend on order, so a group holding one gives that sum. NULL when every
-    value is NULL.
+    Values below a trillion are summed as 14-place decimals, exactly. Larger
+    ones, NaN and the infinities are added as doubles, where only the last
+    digits can depend on the order. NULL when every value is NULL.
     """
     v = _c(values)
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    exact = F.sum(F.when(finite, v.cast(RATIO_EXACT)))
-    absorbing = F.sum(F.when(~finite, v))
-    return F.coalesce(absorbing, exact.cast("double"))
+    exact = F.abs(v) < F.lit(EXACT_BELOW)
+    small = F.sum(F.when(exact, v.cast(RATIO_EXACT))).cast("double")
+    rest = F.sum(F.when(~exact, v))
+    return F.coalesce(small + rest, small, rest)
 
 
 def order_free_mean(values: ColumnOrName) -> Column:

@@ -46,8 +46,9 @@ def attach_cohort_economics(campaigns: DataFrame, ltv: DataFrame) -> DataFrame:
     """Each campaign month with its acquisition cohort's lifetime metrics.
 
     Left join on (month = cohort, channel); NULL months or channels match
-    nothing. The per-cohort side is small (months x channels) and is
-    broadcast by adaptive execution once its size is measured.
+    nothing. The per-cohort side is small (months x channels). The planner
+    broadcasts it where it knows that, as it does for a stored table; the
+    campaign rows then aren't shuffled.
     """
     economics = ltv.select(
         F.col("cohort").alias("month"),

@@ -8,11 +8,10 @@ aggregated before anything is expanded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
-from cohortflow.operators.sizing import MAX_HORIZON_MONTHS, bounded_list
 from cohortflow.schemas import COHORT_KEY, MONEY_SUM, MONTHLY_COHORTS_COLUMNS
 
 DRIVER_COLUMNS = [
@@ -61,38 +60,26 @@ def attach_finance_drivers(summary: DataFrame, finance: DataFrame) -> DataFrame:
     )
 
 
-def _expand_over_curve(df: DataFrame, curve: DataFrame, nulls_match: bool) -> DataFrame:
-    """Pair every row of ``df`` with every row of a month-indexed curve.
+# Curve rows are dealt into this many buckets, whatever the curve's length.
+_CURVE_BUCKETS = 16
 
-    Written as a generator plus an equi-join rather than a cross product:
-    each row is exploded over the curve's distinct month indexes (a scalar
-    subquery over the small curve, bounded in the plan), then joined to the
-    curve rows of that month, which restores repeated months. The curve side
-    of the join is a hand-kept table the planner broadcasts by size.
+
+def _expand_over_curve(df: DataFrame, curve: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with every row of a month-indexed curve, of any length.
+
+    Each curve row falls into one bucket by a hash of its month, and each
+    row of ``df`` is repeated once per bucket; an equi-join on the bucket
+    then makes every pair once, without a cross product. The planner
+    broadcasts the curve while it is small.
     """
-    distinct_months = F.array_distinct(
-        F.collect_list(F.struct(F.col("month_index").alias("m")))
-    )
-    months = curve.agg(
-        bounded_list(distinct_months, MAX_HORIZON_MONTHS, "the projection horizon")
-    ).scalar()
-    exploded = (
-        df.select("*", F.explode(months).alias("_curve_month_struct"))
-        .select(*df.columns, F.col("_curve_month_struct.m").alias("month_index"))
-    )
-    right = curve.withColumnRenamed("month_index", "_curve_month")
-    key: Column = (
-        exploded["month_index"].eqNullSafe(right["_curve_month"])
-        if nulls_match
-        else exploded["month_index"] == right["_curve_month"]
-    )
-    return exploded.join(right, key, "inner").drop("_curve_month")
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(_CURVE_BUCKETS - 1))).alias("_bucket")
+    dealt = curve.withColumn("_bucket", F.pmod(F.xxhash64("month_index"), F.lit(_CURVE_BUCKETS)).cast("int"))
+    return df.select("*", buckets).join(dealt, "_bucket").select(*df.columns, *curve.columns)
 
 
 def expand_retention_horizon(df: DataFrame, retention: DataFrame) -> DataFrame:
     """One row per input row and retention-curve row, whatever its month index."""
-    curve = retention.select("month_index", F.col("retention_rate_t").alias("retention_rate"))
-    return _expand_over_curve(df, curve, nulls_match=True)
+    return _expand_over_curve(df, retention.select("month_index", F.col("retention_rate_t").alias("retention_rate")))
 
 
 def attach_arpu(df: DataFrame, arpu: DataFrame) -> DataFrame:
@@ -111,24 +98,24 @@ def curve_horizon(retention: DataFrame, arpu: DataFrame) -> DataFrame:
     return r.join(a, "month_index", "inner")
 
 
-def cumulative_window() -> Window:
-    """All earlier months of the cohort and this month (ties included)."""
-    return (
-        Window.partitionBy(*COHORT_KEY)
-        .orderBy("month_index")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-
 def cumulative_margin(df: DataFrame) -> DataFrame:
     """Add the running margin per acquired customer within each cohort.
 
-    Margins are summed as ten-place decimals, so the running total is exact
-    and does not depend on the order rows reach the task; NULL months leave
-    it unchanged.
+    Margins are added in the order of their months, so the total doesn't
+    depend on how rows reach the task. Rows of one month, which a repeated
+    curve or driver row makes, are added by size and all get the month's
+    final total. NULL months leave it unchanged.
     """
-    running = F.sum(M.exact_margin("cm_per_customer")).over(cumulative_window())
-    return df.withColumn("cum_cm_per_customer_cohort", running.cast("double"))
+    one_by_one = Window.partitionBy(*COHORT_KEY).orderBy("month_index", "cm_per_customer")
+    through_month = (
+        Window.partitionBy(*COHORT_KEY)
+        .orderBy("month_index")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = F.sum("cm_per_customer").over(one_by_one.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = df.select("*", running.alias("_running"), F.row_number().over(one_by_one).alias("_place"))
+    total = F.max_by("_running", "_place").over(through_month)
+    return counted.select(*df.columns, total.alias("cum_cm_per_customer_cohort"))
 
 
 def project_activity(summary: DataFrame, retention: DataFrame, arpu: DataFrame) -> DataFrame:
@@ -137,7 +124,7 @@ def project_activity(summary: DataFrame, retention: DataFrame, arpu: DataFrame)
     The same horizon as ``project_cohorts``, without the driver join, so
     repeated driver rows do not repeat these rows.
     """
-    x = _expand_over_curve(summary, curve_horizon(retention, arpu), nulls_match=False)
+    x = _expand_over_curve(summary, curve_horizon(retention, arpu))
     active = M.active_customers("new_customers", "retention_rate")
     return x.select(
         "cohort",
@@ -157,9 +144,38 @@ def project_cohorts(
     the cohorts are expanded, so only C x H rows are ever produced.
     """
     with_drivers = attach_finance_drivers(summary, finance)
-    horizon = curve_horizon(retention, arpu)
-    x = _expand_over_curve(with_drivers, horizon, nulls_match=False)
+    return measure_months(_expand_over_curve(with_drivers, curve_horizon(retention, arpu)))
+
+
+def project_by_channel(
+    summary: DataFrame, finance: DataFrame, retention: DataFrame, arpu: DataFrame
+) -> DataFrame:
+    """As ``project_cohorts``, with curves that have a ``channel``.
+
+    Each channel is projected over the months that both of its own curves
+    have; a channel without any has no rows, and no other curve stands in.
+    """
+    r = retention.select("channel", "month_index", F.col("retention_rate_t").alias("retention_rate"))
+    a = arpu.select("channel", "month_index", F.col("arpu_t").alias("arpu"))
+    horizon = r.join(a, ["channel", "month_index"])
+    return measure_months(attach_finance_drivers(summary, finance).join(horizon, "channel"))
+
+
+def with_default_drivers(summary: DataFrame, finance: DataFrame) -> DataFrame:
+    """The finance drivers, with those of ``DEFAULT`` added for each channel that has none.
+
+    A channel matches its own row exactly or not at all, so a misspelled one
+    gets the default drivers too. Repeated default rows are all added.
+    """
+    channels = summary.select("channel").where("channel IS NOT NULL").distinct()
+    missing = channels.join(finance.select("channel"), "channel", "left_anti")
+    default = finance.where("channel = 'DEFAULT'").withColumnRenamed("channel", "_default")
+    added = missing.withColumn("_default", F.lit("DEFAULT")).join(default, "_default")
+    return finance.unionByName(added.select(*finance.columns))
+
 
+def measure_months(x: DataFrame) -> DataFrame:
+    """All measures of cohort rows that carry their drivers and one month's curve values."""
     n, r, a = F.col("new_customers"), F.col("retention_rate"), F.col("arpu")
     g, v = F.col("gross_margin_pct"), F.col("variable_cost_per_order")
     f, rho = F.col("payment_processing_fee_pct"), F.col("refund_rate_pct")

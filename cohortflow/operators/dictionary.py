@@ -126,15 +126,3 @@ def metrics_dictionary(outputs: list[DataFrame]) -> DataFrame:
     first = Window.partitionBy("column_name").orderBy("position", "ordinal")
     earliest = entries.withColumn("_n", F.row_number().over(first)).where("_n = 1")
     return _describe(earliest).orderBy("position", "ordinal").select(*DICTIONARY_COLUMNS)
-
-
-def with_column_comments(df: DataFrame) -> DataFrame:
-    """``df`` with each known column's description attached as its comment (one projection)."""
-    columns = []
-    for field in df.schema.fields:
-        text = DESCRIPTIONS.get(field.name)
-        column = F.col(field.name)
-        if text is not None:
-            column = column.alias(field.name, metadata={**field.metadata, "comment": text})
-        columns.append(column)
-    return df.select(*columns)

@@ -43,11 +43,11 @@ def payback_month(paid_back: DataFrame) -> DataFrame:
 def lifetime_value(cohorts: DataFrame) -> DataFrame:
     """Summed margin per customer and the number of projected months, per cohort.
 
-    The sum is taken over ten-place decimals so it is exact; months with a
-    NULL margin still count towards the horizon.
+    The sum is the running margin of the cohort's last month, so the two
+    never differ; months with a NULL margin still count towards the horizon.
     """
     return cohorts.groupBy(*COHORT_KEY).agg(
-        F.sum(M.exact_margin("cm_per_customer")).cast("double").alias("ltv_per_customer"),
+        F.max_by("cum_cm_per_customer_cohort", "month_index").alias("ltv_per_customer"),
         F.count(F.lit(1)).alias("horizon_months"),
     )
 
@@ -97,7 +97,7 @@ def score(df: DataFrame) -> DataFrame:
 def ltv_cac_from_projection(projected: DataFrame) -> DataFrame:
     """Fused lifetime metrics over projected cohort-months that carry ``cac``.
 
-    One grouping computes the margin sum, the month count, the cohort's CAC
+    One grouping takes the last running margin, the month count, the cohort's CAC
     and the first month whose cumulative margin reaches it. Cohorts with a
     NULL month or channel are dropped, as an equi-join on them would.
     """
@@ -106,7 +106,7 @@ def ltv_cac_from_projection(projected: DataFrame) -> DataFrame:
         F.col("cum_cm_per_customer_cohort") >= F.col("cac"), F.col("month_index")
     )
     per_cohort = keyed.groupBy(*COHORT_KEY).agg(
-        F.sum(M.exact_margin("cm_per_customer")).cast("double").alias("ltv_per_customer"),
+        F.max_by("cum_cm_per_customer_cohort", "month_index").alias("ltv_per_customer"),
         F.count(F.lit(1)).alias("horizon_months"),
         F.max("cac").alias("cac"),
         F.min(first_paid).cast("int").alias("payback_month"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
-from cohortflow.operators.feeds import GOOGLE_FACT_COLUMNS, META_FACT_COLUMNS
 from cohortflow.schemas import COHORT_KEY, MONEY_SUM
 
 
@@ -52,30 +51,29 @@ _DUPLICATE_COLUMNS = [
 ]
 
 
+def _row_digest(feed: DataFrame) -> list[Column]:
+    """128 bits that tell whole rows apart, NULLs included, in place of the rows themselves."""
+    columns = [F.col(name) for name in feed.columns]
+    nulls = F.concat(*[F.when(column.isNull(), "1").otherwise("0") for column in columns])
+    return [F.xxhash64(nulls, *columns).alias("_low"), F.xxhash64(F.lit(1), nulls, *columns).alias("_high")]
+
+
 def _repeated_grains(feed: DataFrame, name: str, grain: dict) -> DataFrame:
     segment_cols = list(grain["segment"])
     keys = ["date", grain["account"], "campaign_id", grain["group_id"], "ad_id", *segment_cols]
-    # Whole rows first, spread by a hash of every column, then the grain. Both
-    # levels aggregate partially before their shuffle, so a grain holding a
-    # large share of the rows reaches the second shuffle as one row per task.
-    whole_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Distinct rows first, by digest, then the grain. Only the grain, the
+    # extraction time and the digest are shuffled. Both levels aggregate
+    # before their shuffle, so a large grain arrives as one row per task.
+    narrow = feed.select(*keys, "extracted_at", *_row_digest(feed))
+    distinct_rows = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("_n"))
     extracted = F.col("extracted_at")
-    per_grain = whole_rows.groupBy(*keys).agg(
+    per_grain = distinct_rows.groupBy(*keys).agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        (
-            F.countDistinct(extracted)
-            + F.max(F.when(extracted.isNull(), 1).otherwise(0))
-        ).alias("versions"),
+        F.size(F.collect_set(extracted)).alias("_times"),
+        F.max(F.when(extracted.isNull(), 1).otherwise(0)).alias("_untimed"),
     )
-    segment: Column = (
-        F.concat_ws("/", *[F.col(c) for c in segment_cols])
-        if len(segment_cols) > 1
-        else F.col(segment_cols[0])
-    )
-    if len(segment_cols) > 1:
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in segment_cols])
-        segment = F.when(~any_null, segment)
+    segment = F.concat(*[c for name in segment_cols for c in (F.lit("/"), F.col(name))][1:])
     return per_grain.where(F.col("rows") >= 2).select(
         F.lit(name).alias("feed"),
         "date",
@@ -85,7 +83,7 @@ def _repeated_grains(feed: DataFrame, name: str, grain: dict) -> DataFrame:
         "ad_id",
         segment.alias("segment"),
         "rows",
-        F.col("versions").cast("bigint").alias("versions"),
+        (F.col("_times") + F.col("_untimed")).cast("bigint").alias("versions"),
         (F.col("rows") - F.col("_distinct_rows")).alias("identical"),
     )
 
@@ -101,11 +99,12 @@ def duplicate_fact_rows(google: DataFrame, meta: DataFrame) -> DataFrame:
     ).select(*_DUPLICATE_COLUMNS)
 
 
-def _totals(df: DataFrame, month: str, prefix: str, customers: bool = True) -> DataFrame:
-    aggs = [F.sum("spend").cast(MONEY_SUM).alias(f"{prefix}_spend")]
+def _totals(df: DataFrame, month: Column, prefix: str, customers: bool = False) -> DataFrame:
+    """Spend, and new customers if asked for, per month and channel."""
+    sums = [F.sum("spend").cast(MONEY_SUM).alias(f"{prefix}_spend")]
     if customers:
-        aggs.append(F.sum("new_customers").alias(f"{prefix}_new_customers"))
-    return df.groupBy(F.col(month).alias("cohort"), "channel").agg(*aggs)
+        sums.append(F.sum("new_customers").alias(f"{prefix}_new_customers"))
+    return df.groupBy(month.alias("cohort"), "channel").agg(*sums)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -121,46 +120,28 @@ def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(renamed, cond, "left").drop(*[f"_right_{k}" for k in COHORT_KEY])
 
 
-def _feed_totals(google: DataFrame, meta: DataFrame) -> DataFrame:
-    """Raw and daily-fact totals per cohort in one pass over each feed.
-
-    Each raw row is read once and contributes its export columns (raw) and
-    its fact-table columns (through the same mapping that builds the daily
-    fact table) to one aggregation.
-    """
-    def sides(feed: DataFrame, mapping: dict[str, str]) -> DataFrame:
-        return feed.select(
-            M.cohort_month("date").alias("cohort"),
-            "channel",
-            F.col("spend").alias("raw_spend_part"),
-            F.col("new_customers").alias("raw_customers_part"),
-            F.col(mapping["spend"]).alias("fact_spend_part"),
-        )
-
-    rows = sides(google, GOOGLE_FACT_COLUMNS).unionByName(sides(meta, META_FACT_COLUMNS))
-    return rows.groupBy(*COHORT_KEY).agg(
-        F.sum("raw_spend_part").cast(MONEY_SUM).alias("raw_spend"),
-        F.sum("raw_customers_part").alias("raw_new_customers"),
-        F.sum("fact_spend_part").cast(MONEY_SUM).alias("fact_spend"),
-    )
-
-
 def spend_reconciliation(
-    google: DataFrame, meta: DataFrame, summary: DataFrame, pnl: DataFrame
+    google: DataFrame, meta: DataFrame, ads: DataFrame, summary: DataFrame, pnl: DataFrame
 ) -> DataFrame:
-    """Spend and new customers per cohort along every path from the feeds.
+    """Spend and new customers per cohort, in the raw feeds and in each output that has them.
 
-    Raw feeds and the daily fact table are totalled in one pass; the channel
-    summary and the campaign P&L are the pipeline's own outputs. All are
-    compared per (cohort, channel); NULL equals NULL.
+    ``ads``, ``summary`` and ``pnl`` are the finished daily facts, channel
+    summary and campaign P&L; each is totalled by itself, so a row lost or
+    changed in one of them shows. NULL keys are groups and NULL equals NULL.
     """
-    campaign_totals = _totals(pnl, "month", "campaign", customers=False)
+    columns = ["date", "channel", "spend", "new_customers"]
+    raw = google.select(*columns).unionByName(meta.select(*columns))
     base = summary.select(
         *COHORT_KEY,
         F.col("spend").alias("summary_spend"),
         F.col("new_customers").alias("summary_new_customers"),
     )
-    joined = reduce(_null_safe_join, [base, _feed_totals(google, meta), campaign_totals])
+    joined = reduce(_null_safe_join, [
+        base,
+        _totals(raw, M.cohort_month("date"), "raw", customers=True),
+        _totals(ads, M.cohort_month("date"), "fact"),
+        _totals(pnl, F.col("month"), "campaign"),
+    ])
     spend = F.col("raw_spend")
     matches = (
         spend.eqNullSafe(F.col("fact_spend"))
@@ -178,3 +159,76 @@ def spend_reconciliation(
         "summary_new_customers",
         matches.alias("matches"),
     )
+
+
+def margin_reconciliation(
+    cohorts: DataFrame, summary: DataFrame, ltv: DataFrame, pnl: DataFrame
+) -> DataFrame:
+    """Three ways to a cohort's lifetime margin, each from a finished output.
+
+    ``margin_total`` adds up the projected months, ``customer_value``
+    multiplies customers by lifetime value and ``campaign_value`` adds up
+    the campaigns' lifetime dollars. They match within a millionth; a cohort
+    that lacks one of them has no verdict.
+    """
+    margins = cohorts.groupBy(*COHORT_KEY).agg(M.order_free_sum("contribution_margin").alias("margin_total"))
+    campaigns = pnl.groupBy(F.col("month").alias("cohort"), "channel").agg(
+        M.order_free_sum("ltv_dollars").alias("campaign_value")
+    )
+    value = F.col("new_customers").cast("double") * F.col("ltv_per_customer")
+    joined = (
+        ltv.select(*COHORT_KEY, "ltv_per_customer")
+        .join(summary.select(*COHORT_KEY, "new_customers"), COHORT_KEY, "left")
+        .join(margins, COHORT_KEY, "left")
+        .join(campaigns, COHORT_KEY, "left")
+        .select(*COHORT_KEY, "margin_total", value.alias("customer_value"), "campaign_value")
+    )
+    figures = [F.col(name) for name in ("margin_total", "customer_value", "campaign_value")]
+    known = reduce(Column.__and__, [figure.isNotNull() for figure in figures])
+    apart = F.greatest(*figures) - F.least(*figures)
+    return joined.withColumn("matches", F.when(known, apart <= 1e-6 * F.greatest(*map(F.abs, figures))))
+
+
+def assumption_key_check(
+    ads: DataFrame, finance: DataFrame, retention: DataFrame, arpu: DataFrame
+) -> DataFrame:
+    """Every key of the assumption tables, with its rows, its versions and whether anything matches it.
+
+    More than one row repeats a key, which silently multiplies lifetime
+    value; more than one version contradicts itself. A channel is matched by
+    a feed row, a month by the other curve.
+    """
+    def keys(name: str, df: DataFrame, others: DataFrame) -> DataFrame:
+        key = df.columns[0]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("versions")
+        )
+        known = others.select(F.col(key).alias("_known")).distinct()
+        return per_key.join(known, F.col(key) == F.col("_known"), "left").select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key"), "rows", "versions",
+            F.col("_known").isNotNull().alias("matched"),
+        )
+
+    return (
+        keys("finance_drivers", finance, ads)
+        .unionByName(keys("retention_curve", retention, arpu))
+        .unionByName(keys("arpu_curve", arpu, retention))
+    )
+
+
+def feed_freshness(google: DataFrame, meta: DataFrame) -> DataFrame:
+    """Rows, days without any, and the latest extraction, for each feed and month of its span."""
+    def months(name: str, feed: DataFrame) -> DataFrame:
+        days = feed.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), F.max("extracted_at").alias("last"))
+        found = days.groupBy(M.cohort_month("date").alias("month")).agg(
+            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("days"), F.max("last").alias("last_extracted_at")
+        )
+        ends = feed.agg(M.cohort_month(F.min("date")).alias("first"), M.cohort_month(F.max("date")).alias("last"))
+        span = ends.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        missing = F.dayofmonth(F.last_day("month")) - F.coalesce("days", F.lit(0))
+        return span.join(found, "month", "left").select(
+            F.lit(name).alias("feed"), "month", F.coalesce("rows", F.lit(0)).alias("rows"),
+            missing.cast("int").alias("missing_days"), "last_extracted_at",
+        )
+
+    return months("google", google).unionByName(months("meta", meta))

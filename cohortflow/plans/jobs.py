@@ -19,13 +19,15 @@ from cohortflow.operators import cohorts as CH
 from cohortflow.operators import dictionary as DC
 from cohortflow.operators import feeds as FD
 from cohortflow.operators import lifetime as LT
+from cohortflow.operators import planning as PL
 from cohortflow.operators import quality as QA
 from cohortflow.operators import reports as RP
 from cohortflow.plans import publish as PB
 from cohortflow.plans import refresh as RF
-from cohortflow.plans.pipeline import build
+from cohortflow.plans.pipeline import UnitEconomics, build
 from cohortflow.schemas import CAMPAIGN_KEY, COHORT_KEY, MONTHLY_COHORTS_COLUMNS
-from cohortflow.session import cut_lineage
+from cohortflow.session import stored
+from cohortflow.sources import files as FL
 from cohortflow.sources import tables as TB
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
 
@@ -45,13 +47,13 @@ def _summary(inp: AdInputs) -> DataFrame:
 
 
 def _shared_summary(inp: AdInputs) -> DataFrame:
-    """The channel summary checkpointed, for jobs that read it on two branches.
+    """The channel summary, stored for jobs that read it on two branches.
 
     Each branch is optimized on its own (filters on the join keys are pushed
-    into one of them), so they would not share a scan; the checkpoint holds
-    only months x channels rows and makes the feeds be read once.
+    into one of them), so they would not share a scan; the stored summary
+    holds only months x channels rows and makes the feeds be read once.
     """
-    return cut_lineage(_summary(inp))
+    return stored(_summary(inp), "channel-summary")
 
 
 def _projected(inp: AdInputs) -> DataFrame:
@@ -303,14 +305,9 @@ def cac_campaign(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _economics(spark: SparkSession, folder: str):
-    """All outputs, with the campaign rollup checkpointed so the feeds are read once.
-
-    The P&L uses the rollup twice (for the cohort economics and for the
-    campaign rows); the two uses are planned with different pruning, so
-    without the checkpoint each would scan the feeds.
-    """
-    return RF.build_materialized(_inputs(spark, folder))
+def _economics(spark: SparkSession, folder: str) -> UnitEconomics:
+    """All outputs, with the campaign rollup stored so the feeds are read once."""
+    return build(_inputs(spark, folder), stored)
 
 
 def attach_cohort_economics(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,13 +373,66 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 def spend_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and customers compared across feeds, facts, summary and campaign P&L."""
     inp = _inputs(spark, folder)
-    economics = RF.build_materialized(inp)
     return QA.spend_reconciliation(
-        inp.google, inp.meta, economics.monthly_channel_summary,
-        economics.channel_campaign_monthly_pnl,
+        inp.google, inp.meta, _ads(inp), _summary(inp), _economics(spark, folder).channel_campaign_monthly_pnl
     )
 
 
+def margin_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cohort's lifetime margin, added up along three paths."""
+    outputs = _economics(spark, folder)
+    return QA.margin_reconciliation(
+        outputs.monthly_cohorts, outputs.monthly_channel_summary, outputs.ltv_cac, outputs.channel_campaign_monthly_pnl
+    )
+
+
+def assumption_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, contradictory and unmatched keys of the assumption tables."""
+    inp = _inputs(spark, folder)
+    return QA.assumption_key_check(_ads(inp), inp.finance, inp.retention, inp.arpu)
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, missing days and last extraction per feed and month."""
+    inp = _inputs(spark, folder)
+    return QA.feed_freshness(inp.google, inp.meta)
+
+
+# Planning.
+
+def ltv_cac_with_default_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """ltv_cac, where channels without finance drivers take the default ones."""
+    inp = _inputs(spark, folder)
+    summary = _shared_summary(inp)
+    drivers = CH.with_default_drivers(summary, inp.finance)
+    return LT.ltv_cac_from_projection(CH.project_cohorts(summary, drivers, inp.retention, inp.arpu))
+
+
+def ltv_cac_by_channel_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """ltv_cac, projected with each channel's own curves."""
+    inp = _inputs(spark, folder)
+    curves = [FL.read_channel_retention_curve, FL.read_channel_arpu_curve]
+    names = ["channel_retention_curve", "channel_arpu_curve"]
+    retention, arpu = (read(spark, _source(folder, name)) for read, name in zip(curves, names, strict=True))
+    return LT.ltv_cac_from_projection(CH.project_by_channel(_summary(inp), inp.finance, retention, arpu))
+
+
+def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend against earned margin per calendar month and channel."""
+    inp = _inputs(spark, folder)
+    summary = _shared_summary(inp)
+    cohorts = CH.monthly_cohorts(summary, inp.finance, inp.retention, inp.arpu)
+    return PL.monthly_cash_flow(cohorts, summary, inp.finance)
+
+
+def budget_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """What moving search budget to Meta and YouTube would change."""
+    inp = _inputs(spark, folder)
+    summary = _shared_summary(inp)
+    ltv = LT.ltv_cac_from_projection(CH.project_cohorts(summary, inp.finance, inp.retention, inp.arpu))
+    return PL.budget_shift(ltv, summary)
+
+
 # Loading, storing and publishing.
 
 def _source(folder: str, name: str) -> str:
@@ -420,16 +470,15 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the five outputs as views; returns the campaign P&L read by its view name."""
-    published = PB.publish_views(_economics(spark, folder).outputs(), mode="view")
-    return spark.table(published["channel_campaign_monthly_pnl"])
+    """Store and publish the five outputs; returns the campaign P&L read by its name."""
+    return PB.publish_views(_economics(spark, folder).outputs())["channel_campaign_monthly_pnl"]
 
 
 def drop_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish, then remove the five outputs; returns the published views left (none)."""
-    PB.publish_views(build(_inputs(spark, folder)).outputs(), mode="view")
-    PB.drop_views(spark)
-    return spark.sql(f"SHOW VIEWS LIKE '{PB.VIEW_PREFIX}*'")
+    """Publish the five outputs under names of their own, then remove them; returns each with its rows."""
+    PB.publish_views(_economics(spark, folder).outputs(), "stg_removed")
+    removed = PB.drop_views(spark, "stg_removed")
+    return spark.createDataFrame(list(removed.items()), "removed string, rows long")
 
 
 def source_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,9 +488,9 @@ def source_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Dictionary of the five outputs, stored as a table and returned."""
-    outputs = list(_economics(spark, folder).outputs().values())
-    return TB.replace_table(DC.metrics_dictionary(outputs), "data_dictionary.metrics")
+    """Dictionary of the five outputs, stored as a table and, as comments, on the published columns."""
+    outputs = PB.publish_views(_economics(spark, folder).outputs())
+    return TB.replace_table(DC.metrics_dictionary(list(outputs.values())), "data_dictionary.metrics")
 
 
 def refresh_unit_economics(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,23 +51,29 @@ class UnitEconomics:
 
 def build(
     inputs: AdInputs,
-    campaigns: DataFrame | None = None,
-    keep: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Callable[[DataFrame, str], DataFrame] | None = None,
+    keep_projection: bool = False,
 ) -> UnitEconomics:
-    """Compose all outputs. ``campaigns`` may be a materialized campaign rollup.
+    """Compose all outputs.
 
-    ``keep``, when given, materializes the projected cohort-months, which the
-    cohort table, ltv_cac and the campaign P&L all read; worth it when all
-    three are written, not when one is.
+    ``keep`` stores a result under a name and returns it as read back. With
+    it, the campaign rollup, which is the only step that reads the full
+    feeds, runs once; and the lifetime metrics join the campaigns with their
+    true, small size known, so the planner leaves the campaigns where they
+    are. ``keep_projection`` also stores the projected cohort-months, for
+    runs that write every output.
     """
     facts = ads_daily(inputs.google, inputs.meta)
-    if campaigns is None:
-        campaigns = campaign_month_totals(facts)
+    campaigns = campaign_month_totals(facts)
+    if keep:
+        campaigns = keep(campaigns, "campaign-months")
     summary = summary_from_campaigns(campaigns)
     projected = project_cohorts(summary, inputs.finance, inputs.retention, inputs.arpu)
-    if keep is not None:
-        projected = keep(projected)
+    if keep and keep_projection:
+        projected = keep(projected, "cohort-months")
     ltv = ltv_cac_from_projection(projected)
+    if keep:
+        ltv = keep(ltv, "lifetime-metrics")
     return UnitEconomics(
         ads_daily=facts,
         campaign_month_totals=campaigns,

@@ -1,10 +1,10 @@
-"""Publishing the five outputs under stable names, and removing them.
+"""Storing the five outputs, publishing them under stable names, and removing them.
 
-Two modes. ``view`` registers temporary views ``stg_<name>`` over the lazy
-outputs; readers always see the current inputs, at the cost of recomputing
-on read. ``table`` stores each output as ``<namespace>.<name>``, partitioned
-by its month column so a later refresh can replace single months, and then
-registers the views over the stored tables.
+Each output is a table ``<namespace>.<name>_by_month``, partitioned by its
+month column so that a refresh can replace single months, and a lasting view
+``<namespace>.<name>`` over it, which has the output's own columns in their
+order, each with its description as a comment. Every session on the same
+catalog can read the views.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.functions.metrics import cohort_month
-from cohortflow.operators.dictionary import with_column_comments
+from cohortflow.operators.dictionary import DESCRIPTIONS
 from cohortflow.plans.pipeline import OUTPUT_NAMES
 from cohortflow.sources.tables import replace_table
 
@@ -27,20 +27,13 @@ OUTPUT_PARTITIONS = {
     "channel_campaign_monthly_pnl": "month",
 }
 
-VIEW_PREFIX = "stg_"
 
-
-def view_name(name: str) -> str:
-    return f"{VIEW_PREFIX}{name}"
-
-
-def table_name(namespace: str, name: str) -> str:
+def view_name(namespace: str, name: str) -> str:
     return f"{namespace}.{name}"
 
 
-def read_stored(spark: SparkSession, namespace: str, name: str, columns: list[str]) -> DataFrame:
-    """A stored output in its published column order (partition columns are stored last)."""
-    return spark.table(table_name(namespace, name)).select(*columns)
+def table_name(namespace: str, name: str) -> str:
+    return f"{namespace}.{name}_by_month"
 
 
 def storage_frame(name: str, df: DataFrame) -> DataFrame:
@@ -58,43 +51,35 @@ def storage_frame(name: str, df: DataFrame) -> DataFrame:
     return df.hint("rebalance", OUTPUT_PARTITIONS[name])
 
 
-def store_output(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Replace the stored table of one output whole; returns it in output column order."""
-    stored = replace_table(
-        with_column_comments(storage_frame(name, df)),
-        table_name(namespace, name),
-        [OUTPUT_PARTITIONS[name]],
+def publish_output(df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Replace the stored table of one output whole and publish it; returns the view."""
+    spark = df.sparkSession
+    replace_table(storage_frame(name, df), table_name(namespace, name), [OUTPUT_PARTITIONS[name]])
+    comments = {column: DESCRIPTIONS.get(column, "").replace("'", "\\'") for column in df.columns}
+    columns = ", ".join(f"`{column}` COMMENT '{text}'" for column, text in comments.items())
+    selected = ", ".join(f"`{column}`" for column in df.columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view_name(namespace, name)} ({columns}) "
+        f"AS SELECT {selected} FROM {table_name(namespace, name)}"
     )
-    return stored.select(*df.columns)
-
-
-def publish_views(
-    outputs: dict[str, DataFrame], mode: str = "view", namespace: str = "stg"
-) -> dict[str, str]:
-    """Create or replace the published outputs; returns output name -> view name."""
-    if mode not in ("view", "table"):
-        raise ValueError(f"unknown publish mode: {mode}")
-    published = {}
-    for name in OUTPUT_NAMES:
-        df = outputs[name]
-        if mode == "table":
-            df = store_output(df, namespace, name)
-        with_column_comments(df).createOrReplaceTempView(view_name(name))
-        published[name] = view_name(name)
-    return published
-
-
-def drop_views(spark: SparkSession, namespace: str | None = None) -> list[str]:
+    return spark.table(view_name(namespace, name))
+
+
+def publish_views(outputs: dict[str, DataFrame], namespace: str = "stg") -> dict[str, DataFrame]:
+    """Store and publish the outputs, replacing earlier ones; returns the views by output name."""
+    return {name: publish_output(outputs[name], namespace, name) for name in OUTPUT_NAMES}
+
+
+def drop_views(spark: SparkSession, namespace: str = "stg") -> dict[str, int]:
     """Remove the published outputs, dependents first; missing ones are skipped.
 
-    With ``namespace``, the stored tables published in table mode are dropped
-    as well. Returns the names that were removed.
+    Returns the removed views with the rows that each had.
     """
-    removed = []
+    removed = {}
     for name in reversed(OUTPUT_NAMES):
-        if spark.catalog.dropTempView(view_name(name)):
-            removed.append(view_name(name))
-        if namespace is not None and spark.catalog.tableExists(table_name(namespace, name)):
-            spark.sql(f"DROP TABLE IF EXISTS {table_name(namespace, name)}")
-            removed.append(table_name(namespace, name))
+        view = view_name(namespace, name)
+        if spark.catalog.tableExists(view):
+            removed[view] = spark.table(view).count()
+            spark.sql(f"DROP VIEW {view}")
+        spark.sql(f"DROP TABLE IF EXISTS {table_name(namespace, name)}")
     return removed

@@ -21,28 +21,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.campaigns import campaign_month_totals
-from cohortflow.operators.feeds import ads_daily
-from cohortflow.plans.pipeline import OUTPUT_NAMES, UnitEconomics, build
+from cohortflow.plans.pipeline import OUTPUT_NAMES, build
 from cohortflow.plans.publish import (
     OUTPUT_PARTITIONS,
     publish_views,
-    read_stored,
     storage_frame,
-    store_output,
     table_name,
+    view_name,
 )
-from cohortflow.schemas import (
-    ADS_DAILY_COLUMNS,
-    CAMPAIGN_PNL_COLUMNS,
-    LTV_CAC_COLUMNS,
-    MONTHLY_CHANNEL_SUMMARY_COLUMNS,
-    MONTHLY_COHORTS_COLUMNS,
-)
-from cohortflow.session import cut_lineage
+from cohortflow.session import Kept, setting
 from cohortflow.sources import files
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
-from cohortflow.sources.tables import stage_table, swap_in
+from cohortflow.sources.tables import by_month, stage_table, swap_in
 
 # Where each input is stored.
 INPUT_TABLES = {
@@ -53,14 +43,6 @@ INPUT_TABLES = {
     "arpu_curve": "assumptions.arpu",
 }
 
-OUTPUT_COLUMNS = {
-    "ads_daily": ADS_DAILY_COLUMNS,
-    "monthly_channel_summary": MONTHLY_CHANNEL_SUMMARY_COLUMNS,
-    "monthly_cohorts": MONTHLY_COHORTS_COLUMNS,
-    "ltv_cac": LTV_CAC_COLUMNS,
-    "channel_campaign_monthly_pnl": CAMPAIGN_PNL_COLUMNS,
-}
-
 _READERS = {
     "google_ads_daily": files.read_google_ads,
     "meta_ads_daily": files.read_meta_ads,
@@ -70,51 +52,30 @@ _READERS = {
 }
 
 
-def build_materialized(inputs: AdInputs, keep_projection: bool = False) -> UnitEconomics:
-    """The outputs over ``inputs``, with the campaign rollup checkpointed once.
-
-    The rollup is the only step that reads the full feeds; every later output
-    is computed from the checkpoint, so the feeds are scanned once per run
-    and a lost executor never forces a rescan of them. With
-    ``keep_projection`` the projected cohort-months (cohorts x horizon rows)
-    are checkpointed too, for runs that write every output.
-    """
-    campaigns = cut_lineage(campaign_month_totals(ads_daily(inputs.google, inputs.meta)))
-    return build(inputs, campaigns=campaigns, keep=cut_lineage if keep_projection else None)
-
-
-def store_outputs(economics: UnitEconomics, namespace: str) -> None:
-    """Replace the stored table of each output whole."""
-    for name, df in economics.outputs().items():
-        store_output(df, namespace, name)
-
-
-def stored_outputs(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
-    return {
-        name: read_stored(spark, namespace, name, OUTPUT_COLUMNS[name]) for name in OUTPUT_NAMES
-    }
-
-
 def refresh_unit_economics(
     spark: SparkSession,
     sources: dict[str, str],
     namespace: str = "stg",
     input_tables: dict[str, str] = INPUT_TABLES,
+    fmt: str | None = None,
 ) -> DataFrame:
     """Load the five inputs, rebuild, store and publish the outputs.
 
-    ``sources`` maps each input name to its files (CSV or Parquet). Returns
-    the stored campaign P&L.
+    ``sources`` maps each input name to its files, CSV or Parquet as they
+    are, or all of format ``fmt``. Returns the published campaign P&L.
     """
     for name in INPUT_NAMES:
-        stage_table(_READERS[name](spark, sources[name]), input_tables[name])
+        source = _READERS[name](spark, sources[name], fmt)
+        stage_table(by_month(source) if "date" in source.columns else source, input_tables[name])
     for name in INPUT_NAMES:
         swap_in(spark, input_tables[name])
-    loaded = AdInputs.from_tables(spark, input_tables)
-    store_outputs(build_materialized(loaded, keep_projection=True), namespace)
-    stored = stored_outputs(spark, namespace)
-    publish_views(stored, mode="view")
-    return stored["channel_campaign_monthly_pnl"]
+    with Kept(spark) as keep:
+        outputs = build(AdInputs.from_tables(spark, input_tables), keep, keep_projection=True).outputs()
+        return publish_views(outputs, namespace)["channel_campaign_monthly_pnl"]
+
+
+def published_outputs(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    return {name: spark.table(view_name(namespace, name)) for name in OUTPUT_NAMES}
 
 
 def _in_months(column: str, months: list[dt.date]) -> Column:
@@ -135,18 +96,20 @@ def _month_starts(months: list) -> list[dt.date]:
     return sorted(set(starts))
 
 
-def _drop_month_partitions(spark: SparkSession, table: str, column: str, months: list[dt.date]) -> None:
-    """Drop the stored partitions of ``table`` whose value falls in a listed month."""
-    listed = {(m.year, m.month) for m in months}
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = row[0]
-        value = spec.split("=", 1)[1]
-        try:
-            day = dt.date.fromisoformat(value)
-        except ValueError:
-            continue  # the NULL partition is never a listed month
-        if (day.year, day.month) in listed:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE'{value}')")
+def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date]) -> None:
+    """Put the rows of ``df`` in place of those that ``table`` has for ``months``.
+
+    Months with new rows are overwritten one folder at a time, so readers
+    never miss one; months without any are then dropped.
+    """
+    spark = df.sparkSession
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    # At most one row per listed month.
+    left = {row[0] for row in df.where(F.col(column).isin(months)).select(column).distinct().collect()}
+    for month in months:
+        if month not in left:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE'{month}')")
 
 
 def refresh_changed_months(
@@ -157,7 +120,7 @@ def refresh_changed_months(
     Rows of the listed months are rebuilt from the current feeds; months that
     no longer have feed rows lose their stored rows; every other month's
     stored partitions are left untouched. Rerunning with the same months
-    changes nothing. Returns the stored ltv_cac.
+    changes nothing. Returns the published ltv_cac.
     """
     starts = _month_starts(months)
     if starts:
@@ -168,10 +131,7 @@ def refresh_changed_months(
             retention=inputs.retention,
             arpu=inputs.arpu,
         )
-        economics = build_materialized(changed, keep_projection=True)
-        for name, df in economics.outputs().items():
-            table = table_name(namespace, name)
-            column = OUTPUT_PARTITIONS[name]
-            _drop_month_partitions(spark, table, column, starts)
-            storage_frame(name, df).select(*spark.table(table).columns).write.insertInto(table)
-    return read_stored(spark, namespace, "ltv_cac", LTV_CAC_COLUMNS)
+        with Kept(spark) as keep:
+            for name, df in build(changed, keep, keep_projection=True).outputs().items():
+                _replace_months(storage_frame(name, df), table_name(namespace, name), OUTPUT_PARTITIONS[name], starts)
+    return spark.table(view_name(namespace, "ltv_cac"))

@@ -11,14 +11,11 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(28, 2)
-# Per-customer margins are summed as exact decimals with ten places so that
-# running totals and lifetime values do not depend on summation order.
-MARGIN_EXACT = T.DecimalType(18, 10)
-# Doubles totalled across cohorts (the channel chart's sums and means) are
-# summed through this decimal, 24 integer digits and 14 places, for the same
-# reason.
+# Doubles totalled across cohorts are summed through this decimal, so that the
+# order of the rows doesn't matter: those below EXACT_BELOW, of which it holds
+# a trillion.
 RATIO_EXACT = T.DecimalType(38, 14)
-
+EXACT_BELOW = 1e12
 
 STRING, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampType()
 BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
@@ -58,6 +55,10 @@ RETENTION_CURVE_SCHEMA = _struct(("month_index", INT), ("retention_rate_t", DOUB
 
 ARPU_CURVE_SCHEMA = _struct(("month_index", INT), ("arpu_t", DOUBLE))
 
+CHANNEL_RETENTION_CURVE_SCHEMA = _struct(("channel", STRING), ("month_index", INT), ("retention_rate_t", DOUBLE))
+
+CHANNEL_ARPU_CURVE_SCHEMA = _struct(("channel", STRING), ("month_index", INT), ("arpu_t", DOUBLE))
+
 # Column order of the five outputs, as readers expect them.
 ADS_DAILY_COLUMNS = [
     "date", "channel", "campaign_id", "ad_id", "spend", "new_customers",

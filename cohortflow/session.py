@@ -1,4 +1,4 @@
-"""Session settings the engine relies on, and lineage cutting.
+"""Session settings the engine relies on, and results kept between steps.
 
 The library never creates its own session in production: a cluster hands one
 in. ``configure`` only fills in settings that are unset, so cluster-wide
@@ -7,6 +7,11 @@ choices (shuffle partitions, checkpoint folder, warehouse) always win.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the results depend on, applied when the session leaves them unset.
@@ -31,31 +36,68 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for reliable checkpoints.
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting with another value for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
 
-    Uses the folder the context already has, else ``spark.checkpoint.dir``
-    from the session. Where neither is set, checkpoints go under the
-    warehouse folder (shared table storage on a cluster), in a folder of this
-    application's own, never in a machine-local temporary folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
+
+    Only a session on one machine may leave the setting out; it then gets a
+    temporary folder. On a cluster a missing setting is an error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/_checkpoints/{sc.applicationId}"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint in the shared folder.
-
-    Used where a result feeds several later steps, so the work behind it runs
-    once and a lost executor never sends those steps back to the feeds.
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        folder = tempfile.mkdtemp(prefix="cohortflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder in the shared one that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed once and kept as Parquet in the shared folder.
+
+    Used where a result feeds several later steps: the work behind it runs
+    once, a lost executor never sends those steps back to the feeds, they
+    read only the columns they need, and the planner knows the true size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class Kept:
+    """``stored`` for the length of a run: on leaving, the folders it made are removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        folder = new_folder(self._spark, name)
+        self._folders.append(folder)
+        df.write.parquet(folder)
+        return self._spark.read.schema(df.schema).parquet(folder)
+
+    def __enter__(self) -> Kept:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for folder in self._folders:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,18 +1,23 @@
 """Loading inputs into catalog tables, and replacing tables whole.
 
-A replacement writes the new rows to a staging table next to the target and
-only then swaps it in (drop the old table, rename the staging table). The
-input is parsed once, by that write: a bad header or an unparseable value
-fails it before the target is touched, and the swap itself is two catalog
-operations, not a rewrite of data. Replacing is idempotent: the same rows give
-the same table on every rerun, and a run stopped before the swap leaves the
-target as it was.
+Every version of a table gets a folder of its own in the warehouse. The new
+rows are written there first, under the name of a staging table, and only
+then does the table's name move to them, by catalog operations alone. A bad
+header or an unparseable value fails the write, with the old version still
+in place. Since no folder is used twice, a load can be run again at any time:
+after a stop, or from a new process whose catalog doesn't know the table.
+
+Folders of earlier versions stay until an administrator removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.functions.metrics import cohort_month
+from cohortflow.session import setting
 from cohortflow.sources import files
 
 STAGING_SUFFIX = "__staging"
@@ -37,10 +42,13 @@ def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     """
     ensure_namespace(df.sparkSession, name)
     staging = staging_name(name)
-    writer = df.write.mode("overwrite")
+    # Header names are compared with their case, in every file.
+    folder = f"{df.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite").option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
+    with setting(df.sparkSession, "spark.sql.caseSensitive", "true"):
+        writer.saveAsTable(staging)
     return staging
 
 
@@ -49,8 +57,6 @@ def swap_in(spark: SparkSession, name: str, partitioned: bool = False) -> DataFr
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging_name(name)} RENAME TO {name}")
     if partitioned:
-        # A rename moves the table's folder; register the month folders at
-        # their new place.
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 
@@ -65,31 +71,35 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return swap_in(df.sparkSession, name, bool(partition_by))
 
 
-def load_table(df: DataFrame, name: str) -> DataFrame:
-    """Parse ``df`` completely into a staging table, then swap it in as ``name``."""
-    return replace_table(df, name)
+def by_month(feed: DataFrame) -> DataFrame:
+    """A feed laid out by delivery month, so that a filter on ``date`` skips most files.
+
+    One hash shuffle; adaptive execution splits a month that is large.
+    """
+    months = feed.withColumn("_month", cohort_month("date")).hint("rebalance", "_month")
+    return months.sortWithinPartitions("date").drop("_month")
 
 
 def load_google_ads(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load Google Ads exports into the raw Google table, replacing it whole."""
-    return load_table(files.read_google_ads(spark, source, fmt), name)
+    return replace_table(by_month(files.read_google_ads(spark, source, fmt)), name)
 
 
 def load_meta_ads(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load Meta Ads exports into the raw Meta table, replacing it whole."""
-    return load_table(files.read_meta_ads(spark, source, fmt), name)
+    return replace_table(by_month(files.read_meta_ads(spark, source, fmt)), name)
 
 
 def load_finance_drivers(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load the per-channel finance assumptions, replacing the table whole."""
-    return load_table(files.read_finance_drivers(spark, source, fmt), name)
+    return replace_table(files.read_finance_drivers(spark, source, fmt), name)
 
 
 def load_retention_curve(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load the retention curve, replacing the table whole."""
-    return load_table(files.read_retention_curve(spark, source, fmt), name)
+    return replace_table(files.read_retention_curve(spark, source, fmt), name)
 
 
 def load_arpu_curve(spark: SparkSession, source: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load the ARPU curve, replacing the table whole."""
-    return load_table(files.read_arpu_curve(spark, source, fmt), name)
+    return replace_table(files.read_arpu_curve(spark, source, fmt), name)

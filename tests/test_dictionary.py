@@ -54,9 +54,3 @@ def test_dictionary_job_replaces_its_table(spark, test_data_dir):
     first = jobs.source_dictionary(spark, folder).count()
     second = jobs.source_dictionary(spark, folder).count()
     assert first == second == 21
-
-
-def test_published_columns_carry_comments(spark):
-    df = DC.with_column_comments(build(golden_inputs(spark)).ltv_cac)
-    comments = {f.name: f.metadata.get("comment") for f in df.schema.fields}
-    assert comments["payback_month"].startswith("First month")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow.plans import publish as PB
 from cohortflow.plans import refresh as RF
 from cohortflow.plans.pipeline import OUTPUT_NAMES, build
+from cohortflow.session import shared_folder
 from tests.builders import golden_inputs, google_feed
 
 
@@ -30,12 +31,12 @@ def test_refresh_changed_months_equals_full_rebuild(spark):
     ).unionByName(google_feed(spark, [("2024-03-20", "search", "c9", 40, 4, 4, 80)]))
     after = golden_inputs(spark, google=later_google)
 
-    RF.store_outputs(RF.build_materialized(before), "refresh_case")
+    PB.publish_views(build(before).outputs(), "refresh_case")
     months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
     refreshed = RF.refresh_changed_months(spark, after, months, "refresh_case")
     full = build(after)
     assert _sorted(refreshed) == _sorted(full.ltv_cac)
-    stored = RF.stored_outputs(spark, "refresh_case")
+    stored = RF.published_outputs(spark, "refresh_case")
     for name in OUTPUT_NAMES:
         assert _sorted(stored[name]) == _sorted(full.outputs()[name]), name
     # Rerunning with the same months changes nothing.
@@ -45,7 +46,7 @@ def test_refresh_changed_months_equals_full_rebuild(spark):
 
 def test_unlisted_month_is_untouched(spark):
     before = golden_inputs(spark)
-    RF.store_outputs(RF.build_materialized(before), "refresh_untouched")
+    PB.publish_views(build(before).outputs(), "refresh_untouched")
     files_before = spark.table("refresh_untouched.ltv_cac").where("cohort = DATE'2024-01-01'").inputFiles()
     RF.refresh_changed_months(spark, before, [dt.date(2024, 2, 1)], "refresh_untouched")
     files_after = spark.table("refresh_untouched.ltv_cac").where("cohort = DATE'2024-01-01'").inputFiles()
@@ -65,7 +66,7 @@ def test_full_refresh_from_csv_and_rerun(spark, scratch_dir):
     assert _sorted(first) == expected
     second = RF.refresh_unit_economics(spark, sources, "refresh_full", tables)
     assert _sorted(second) == expected
-    assert _sorted(spark.table(PB.view_name("ltv_cac"))) == _sorted(build(inputs).ltv_cac)
+    assert _sorted(spark.table("refresh_full.ltv_cac")) == _sorted(build(inputs).ltv_cac)
 
 
 def test_failed_load_changes_no_output(spark, scratch_dir):
@@ -87,22 +88,24 @@ def test_failed_load_changes_no_output(spark, scratch_dir):
     assert _sorted(spark.table("refresh_fail.channel_campaign_monthly_pnl")) == before
 
 
-def test_publish_and_drop_views(spark):
+def test_other_sessions_read_the_published_views(spark):
     outputs = build(golden_inputs(spark)).outputs()
-    published = PB.publish_views(outputs)
-    assert spark.table(published["ltv_cac"]).count() == 9
-    removed = PB.drop_views(spark)
-    assert removed[0] == PB.view_name("channel_campaign_monthly_pnl")
-    assert PB.drop_views(spark) == []
+    for _ in range(2):
+        PB.publish_views(outputs, "publish_case")
+    other = spark.newSession()
+    for name in OUTPUT_NAMES:
+        view = other.table(f"publish_case.{name}")
+        assert view.columns == outputs[name].columns
+        assert all(field.metadata.get("comment") for field in view.schema), name
+        assert _sorted(view) == _sorted(outputs[name]), name
+    assert PB.drop_views(spark, "publish_case")["publish_case.ltv_cac"] == 9
+    assert PB.drop_views(spark, "publish_case") == {}
 
 
-def test_publish_as_tables_twice_then_drop(spark):
-    outputs = build(golden_inputs(spark)).outputs()
-    for _ in range(2):
-        published = PB.publish_views(outputs, mode="table", namespace="publish_tables")
-        for name, view in published.items():
-            assert spark.catalog.tableExists(f"publish_tables.{name}"), name
-            assert _sorted(spark.table(view)) == _sorted(outputs[name]), name
-    removed = PB.drop_views(spark, namespace="publish_tables")
-    assert len(removed) == 2 * len(OUTPUT_NAMES)
-    assert not any(spark.catalog.tableExists(f"publish_tables.{n}") for n in OUTPUT_NAMES)
+def test_no_intermediate_files_remain(spark, scratch_dir):
+    before = golden_inputs(spark)
+    PB.publish_views(build(before).outputs(), "refresh_clean")
+    folder = shared_folder(spark)
+    files = set(os.listdir(folder.removeprefix("file:"))) if os.path.isdir(folder.removeprefix("file:")) else set()
+    RF.refresh_changed_months(spark, before, [dt.date(2024, 2, 1)], "refresh_clean")
+    assert set(os.listdir(folder.removeprefix("file:"))) <= files

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,37 @@ def test_fused_and_stepwise_lifetime_metrics_agree(spark):
     )
     stepwise = LT.ltv_cac_stepwise(cohorts, summary)
     assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, stepwise.collect()))
+
+
+def test_long_curves_and_large_margins_have_no_limit(spark):
+    months = range(1_300)
+    google = google_feed(spark, [("2024-01-03", "search", "c1", 300, 10, 1, 50)])
+    out = build(golden_inputs(
+        spark, google=google, meta=meta_feed(spark, []),
+        retention=retention(spark, [(m, 1.0) for m in months]), arpu=arpu(spark, [(m, 1e12) for m in months]),
+    ))
+    row = out.ltv_cac.collect()[0]
+    assert row.horizon_months == 1_300
+    assert row.ltv_per_customer == pytest.approx(1_300 * (1e12 * 0.9 * 0.4 - 6))
+
+
+def test_nan_margin_stays_in_the_running_total(spark):
+    out = build(golden_inputs(spark, arpu=arpu(spark, [(0, 100), (1, float("nan")), (2, 100)])))
+    months = rows_by(out.monthly_cohorts.where("channel = 'search' AND cohort = DATE'2024-01-01'"), "month_index")
+    totals = [months[(m,)]["cum_cm_per_customer_cohort"] for m in range(3)]
+    assert totals[0] == pytest.approx(30.0) and math.isnan(totals[1]) and math.isnan(totals[2])
+
+
+def test_margin_equal_to_cost_pays_back(spark):
+    # Margin and acquisition cost are both 100/3, which no decimal holds.
+    google = google_feed(spark, [("2024-01-03", "search", "c1", 100, 3, 1, 50)])
+    drivers = finance(spark, [("search", 1.0, 0, 0.0, 0.0)])
+    out = build(golden_inputs(spark, google=google, meta=meta_feed(spark, []), finance=drivers, arpu=arpu(spark, [(0, 100 / 3)])))
+    assert out.ltv_cac.collect()[0].payback_month == 0
+
+
+def test_repeated_months_share_their_total(spark):
+    twice = retention(spark, [(0, 1.0), (1, 0.5), (1, 0.25), (2, 0.25)])
+    out = build(golden_inputs(spark, retention=twice))
+    rows = out.monthly_cohorts.where("channel = 'search' AND cohort = DATE'2024-01-01'").collect()
+    assert sorted(r.cum_cm_per_customer_cohort for r in rows) == pytest.approx([30, 52.5, 52.5, 60])
