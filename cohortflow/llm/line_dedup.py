@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import components
 from cohortflow.llm.shared import sized, stored
-from cohortflow.llm.text_sql import bits_apart, blocks, simhash, words
+from cohortflow.llm.text_sql import bits_apart, blocks, counted_bits, from_counts, words
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words, with the document, its place there and a digest of its words."""
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")
-    )
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line of at least ``min_words`` words, with its document, its place there and a hash of its words.
+
+    With 64 bits, three pairs of lines would be taken for equal among ten billion distinct ones.
+    """
+    rows = docs.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
-    return rows.withColumn("digest", F.unhex(F.md5(F.array_join("words", " "))))
+    return rows.withColumn("digest", F.xxhash64("words"))
 
 
 def find_repeated_lines(
@@ -42,15 +43,13 @@ def find_repeated_lines(
 
     Null texts have no lines. Rows with equal id and text are one document.
     """
-    every = _lines(docs, id_col, text_col, min_words)
-    marked = every.select("id", "copy", "line", "digest", simhash(F.transform("words", lambda w: F.xxhash64(w))).alias("mark"))
-    occurrences = stored(marked, "lines")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    occurrences = stored(_marked(_lines(texts, min_words)), "lines")
     distinct = occurrences.groupBy("digest").agg(
         F.min(F.struct("id", "copy", "line")).alias("first"), F.min("mark").alias("mark"), F.count(F.lit(1)).alias("n")
     )
     distinct = stored(distinct, "distinct-lines")
-    pairs = stored(_alike(distinct.select("digest", "mark"), max_bits, cuts), "line-pairs")
-    roots = components(_verified(pairs, every, similarity))
+    roots = components(_links(distinct, texts, similarity, max_bits, cuts, min_words))
 
     grouped = distinct.join(roots, F.col("digest") == F.col("node"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
@@ -63,27 +62,61 @@ def find_repeated_lines(
     )
 
 
-def _alike(marks: DataFrame, max_bits: int, cuts: int) -> DataFrame:
-    """Pairs of distinct lines whose fingerprints differ in at most ``max_bits`` bits."""
+def _marked(lines: DataFrame) -> DataFrame:
+    """The lines with their fingerprint in place of their words.
+
+    Words are rows here, whose bits are summed per line before the shuffle: much faster than going through arrays.
+    """
+    keys = ["id", "copy", "line", "digest"]
+    bits = counted_bits(F.xxhash64("word"))
+    sums = [F.sum(column).alias(f"sum_{i}") for i, column in enumerate(bits)]
+    counted = lines.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("n"))
+    return counted.select(*keys, from_counts([F.col(f"sum_{i}") for i in range(len(bits))], F.col("n")).alias("mark"))
+
+
+def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: int, cuts: int, min_words: int) -> DataFrame:
+    """Enough pairs of near-duplicate lines to connect all that are linked.
+
+    A line copied thousands of times with small changes would give millions
+    of pairs. So the lines of a block are first compared with its smallest
+    one alone. Only those that this leaves unconnected are compared with each
+    other.
+    """
     cut = blocks(F.col("mark"), cuts)
     keys = [F.xxhash64(F.lit(i), *[cut[k] for k in chosen]) for i, chosen in enumerate(combinations(range(cuts), cuts - max_bits))]
-    index = marks.select("digest", "mark", F.explode(F.array(*keys)).alias("key"))
-    a, b = index.alias("a"), index.alias("b")
-    near = (F.col("a.key") == F.col("b.key")) & (F.col("a.digest") < F.col("b.digest"))
-    near &= bits_apart(F.col("a.mark"), F.col("b.mark")) <= max_bits
-    return a.join(b, near).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar, word by word."""
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    found = lines.join(sized(wanted, 1_000_000), "digest").select("digest", _letters(F.col("words")).alias("letters"))
-    found = stored(found.groupBy("digest").agg(F.min("letters").alias("letters")), "compared-lines")
+    index = distinct.where("mark IS NOT NULL").select("digest", "mark", F.explode(F.array(*keys)).alias("key"))
+    same = Window.partitionBy("key")
+    index = index.select("*", F.min(F.struct("digest", "mark")).over(same).alias("low"), F.count(F.lit(1)).over(same).alias("n"))
+    index = stored(index.where("n > 1").drop("n"), "line-blocks")
+
+    near = bits_apart(F.col("mark"), F.col("low.mark")) <= max_bits
+    first = index.where(near & (F.col("digest") != F.col("low.digest"))).select(F.col("low.digest").alias("a"), F.col("digest").alias("b"))
+    links = _verified(first.distinct(), distinct, texts, similarity, min_words)
+
+    grouped = index.join(components(links), F.col("digest") == F.col("node"), "left")
+    grouped = grouped.select("key", "digest", "mark", F.coalesce("root", "digest").alias("root"))
+    a, b = grouped.alias("a"), grouped.alias("b")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
+    apart &= bits_apart(F.col("a.mark"), F.col("b.mark")) <= max_bits
+    others = a.join(b, apart).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
+    return links.union(_verified(others, distinct, texts, similarity, min_words))
+
+
+def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """The pairs whose lines are similar, word by word. Only documents where such lines stand first are read again."""
+    pairs = stored(pairs, "line-pairs")
+    wanted = sized(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct(), 1_000_000)
+    places = distinct.join(wanted, "digest").select(F.col("first.id").alias("in_id"), F.col("first.copy").alias("in_copy")).distinct()
+    there = F.col("id").eqNullSafe(F.col("in_id")) & (F.xxhash64("text") == F.col("in_copy"))
+    lines = _lines(texts.join(sized(places, 1_000_000), there, "left_semi"), min_words).join(wanted, "digest")
+    found = lines.select("digest", _letters(F.col("words")).alias("letters")).groupBy("digest").agg(F.min("letters").alias("letters"))
+    found = stored(found, "compared-lines")
     a = found.select(F.col("digest").alias("a"), F.col("letters").alias("x"))
     b = found.select(F.col("digest").alias("b"), F.col("letters").alias("y"))
     most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
-    # With a bound given, levenshtein returns -1 beyond it; the bound must be a constant, so the distance is full.
-    return pairs.join(a, "a").join(b, "b").where(F.levenshtein("x", "y") <= most).select("a", "b")
+    # Beyond the bound given, levenshtein stops early and returns -1.
+    both = pairs.join(a, "a").join(b, "b").withColumn("most", most)
+    return stored(both.where("levenshtein(x, y, most) >= 0").select("a", "b"), "line-links")
 
 
 def _letters(line_words: Column) -> Column:

@@ -51,20 +51,27 @@ def simhash(hashes: Column) -> Column:
 
 
 def _majority(hashes: Column) -> Column:
-    lanes = range(_LANE)
-    # Added to a counter, this carries into its top bit if the count is more than half.
-    half = (F.lit(_MOST) - F.floor(F.size(hashes) / 2)) * F.lit(_ONES)
     return F.aggregate(
         hashes,
-        F.array(*[F.lit(0).cast("long") for _ in lanes]),
-        lambda sums, h: F.array(*[sums[k] + F.shiftright(h, k).bitwiseAND(F.lit(_ONES)) for k in lanes]),
-        lambda sums: reduce(
-            Column.bitwiseOR,
-            [F.shiftleft(F.shiftright(sums[k] + half, _LANE - 1).bitwiseAND(F.lit(_ONES)), k) for k in lanes],
-        ),
+        F.array(*[F.lit(0).cast("long") for _ in range(_LANE)]),
+        lambda sums, h: F.array(*[total + bits for total, bits in zip(map(sums.getItem, range(_LANE)), counted_bits(h), strict=True)]),
+        lambda sums: from_counts(list(map(sums.getItem, range(_LANE))), F.size(hashes)),
     )
 
 
+def counted_bits(h: Column) -> list[Column]:
+    """A hash as longs whose sums over many hashes count each bit; ``from_counts`` makes a fingerprint of them."""
+    return [F.shiftright(h, k).bitwiseAND(F.lit(_ONES)) for k in range(_LANE)]
+
+
+def from_counts(sums: list[Column], n: Column) -> Column:
+    """The fingerprint of ``n`` hashes from the sums of their ``counted_bits``; null beyond half a million."""
+    # Added to a counter, this carries into its top bit if the count is more than half.
+    half = (F.lit(_MOST) - F.floor(n / 2)) * F.lit(_ONES)
+    bits = [F.shiftleft(F.shiftright(total + half, _LANE - 1).bitwiseAND(F.lit(_ONES)), k) for k, total in enumerate(sums)]
+    return F.when(n <= _MOST, reduce(Column.bitwiseOR, bits))
+
+
 def blocks(mark: Column, count: int) -> list[Column]:
     """A fingerprint cut into ``count`` blocks of nearly equal width."""
     bounds = [BITS * i // count for i in range(count + 1)]
