@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import components
-from cohortflow.llm.shared import sized, stored
+from cohortflow.llm.shared import sized
 from cohortflow.llm.text_sql import bits_apart, blocks, counted_bits, from_counts, words
+from cohortflow.session import stored
+
+_BAG = 47
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -46,7 +49,8 @@ def find_repeated_lines(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     occurrences = stored(_marked(_lines(texts, min_words)), "lines")
     distinct = occurrences.groupBy("digest").agg(
-        F.min(F.struct("id", "copy", "line")).alias("first"), F.min("mark").alias("mark"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("id", "copy", "line")).alias("first"), F.min("mark").alias("mark"), F.min("traits").alias("traits"),
+        F.count(F.lit(1)).alias("n"),
     )
     distinct = stored(distinct, "distinct-lines")
     roots = components(_links(distinct, texts, similarity, max_bits, cuts, min_words))
@@ -63,15 +67,38 @@ def find_repeated_lines(
 
 
 def _marked(lines: DataFrame) -> DataFrame:
-    """The lines with their fingerprint in place of their words.
+    """The lines with their fingerprint and ``traits`` in place of their words.
+
+    ``traits`` holds the number of words, up to 65,535, above 47 bits of which each word sets one.
 
     Words are rows here, whose bits are summed per line before the shuffle: much faster than going through arrays.
     """
     keys = ["id", "copy", "line", "digest"]
     bits = counted_bits(F.xxhash64("word"))
     sums = [F.sum(column).alias(f"sum_{i}") for i, column in enumerate(bits)]
-    counted = lines.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("n"))
-    return counted.select(*keys, from_counts([F.col(f"sum_{i}") for i in range(len(bits))], F.col("n")).alias("mark"))
+    bag = F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(word), {_BAG}) AS int)))").alias("bag")
+    counted = lines.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(*sums, bag, F.count(F.lit(1)).alias("n"))
+    return counted.select(
+        *keys,
+        from_counts([F.col(f"sum_{i}") for i in range(len(bits))], F.col("n")).alias("mark"),
+        (F.shiftleft(F.least("n", F.lit((1 << 16) - 1)), _BAG) + F.col("bag")).alias("traits"),
+    )
+
+
+def _may_match(a: str, b: str, max_bits: int, similarity: float) -> Column:
+    """Whether fingerprints are near and nothing in the lines' traits rules the similarity out.
+
+    Each edit takes at most one word out of a line, so similar lines have few words that the other lacks.
+    """
+    traits = [F.col(f"{x}.traits") for x in (a, b)]
+    sizes = [F.shiftright(x, _BAG) for x in traits]
+    bags = [x.bitwiseAND(F.lit((1 << _BAG) - 1)) for x in traits]
+    most = (1 - similarity) * F.greatest(*sizes) + 1e-9
+    both = bags[0].bitwiseAND(bags[1])
+    alike = bits_apart(F.col(f"{a}.mark"), F.col(f"{b}.mark")) <= max_bits
+    for size, bag in zip(sizes, bags, strict=True):
+        alike &= (bits_apart(bag, both) <= most) & (F.greatest(*sizes) - size <= most)
+    return alike
 
 
 def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: int, cuts: int, min_words: int) -> DataFrame:
@@ -84,21 +111,20 @@ def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: i
     """
     cut = blocks(F.col("mark"), cuts)
     keys = [F.xxhash64(F.lit(i), *[cut[k] for k in chosen]) for i, chosen in enumerate(combinations(range(cuts), cuts - max_bits))]
-    index = distinct.where("mark IS NOT NULL").select("digest", "mark", F.explode(F.array(*keys)).alias("key"))
+    index = distinct.where("mark IS NOT NULL").select(F.struct("digest", "mark", "traits").alias("own"), F.explode(F.array(*keys)).alias("key"))
     same = Window.partitionBy("key")
-    index = index.select("*", F.min(F.struct("digest", "mark")).over(same).alias("low"), F.count(F.lit(1)).over(same).alias("n"))
+    index = index.select("*", F.min("own").over(same).alias("low"), F.count(F.lit(1)).over(same).alias("n"))
     index = stored(index.where("n > 1").drop("n"), "line-blocks")
 
-    near = bits_apart(F.col("mark"), F.col("low.mark")) <= max_bits
-    first = index.where(near & (F.col("digest") != F.col("low.digest"))).select(F.col("low.digest").alias("a"), F.col("digest").alias("b"))
+    first = index.where(_may_match("own", "low", max_bits, similarity) & F.expr("own.digest != low.digest"))
+    first = first.select(F.col("low.digest").alias("a"), F.col("own.digest").alias("b"))
     links = _verified(first.distinct(), distinct, texts, similarity, min_words)
 
-    grouped = index.join(components(links), F.col("digest") == F.col("node"), "left")
-    grouped = grouped.select("key", "digest", "mark", F.coalesce("root", "digest").alias("root"))
+    grouped = index.select("key", "own.*").join(components(links), F.col("digest") == F.col("node"), "left")
+    grouped = grouped.select("key", "digest", "mark", "traits", F.coalesce("root", "digest").alias("root"))
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
-    apart &= bits_apart(F.col("a.mark"), F.col("b.mark")) <= max_bits
-    others = a.join(b, apart).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
+    others = a.join(b, apart & _may_match("a", "b", max_bits, similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
     return links.union(_verified(others, distinct, texts, similarity, min_words))
 
 
