@@ -85,6 +85,12 @@ def _marked(lines: DataFrame) -> DataFrame:
     )
 
 
+def _keys(mark: str, max_bits: int, cuts: int) -> list[Column]:
+    """What fingerprints are joined on: all choices of as many blocks as surely agree."""
+    cut = blocks(F.col(mark), cuts)
+    return [F.xxhash64(F.lit(i), *[cut[k] for k in chosen]) for i, chosen in enumerate(combinations(range(cuts), cuts - max_bits))]
+
+
 def _may_match(a: str, b: str, max_bits: int, similarity: float) -> Column:
     """Whether fingerprints are near and nothing in the lines' traits rules the similarity out.
 
@@ -109,8 +115,7 @@ def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: i
     one alone. Only those that this leaves unconnected are compared with each
     other.
     """
-    cut = blocks(F.col("mark"), cuts)
-    keys = [F.xxhash64(F.lit(i), *[cut[k] for k in chosen]) for i, chosen in enumerate(combinations(range(cuts), cuts - max_bits))]
+    keys = _keys("mark", max_bits, cuts)
     index = distinct.where("mark IS NOT NULL").select(F.struct("digest", "mark", "traits").alias("own"), F.explode(F.array(*keys)).alias("key"))
     same = Window.partitionBy("key")
     index = index.select("*", F.min("own").over(same).alias("low"), F.count(F.lit(1)).over(same).alias("n"))
@@ -124,7 +129,9 @@ def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: i
     grouped = grouped.select("key", "digest", "mark", "traits", F.coalesce("root", "digest").alias("root"))
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
-    others = a.join(b, apart & _may_match("a", "b", max_bits, similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
+    # Two lines may meet under several keys; the first counts.
+    once = F.coalesce(*[F.when(x == y, x) for x, y in zip(*(_keys(f"{c}.mark", max_bits, cuts) for c in "ab"), strict=True)])
+    others = a.join(b, apart & _may_match("a", "b", max_bits, similarity) & (F.col("a.key") == once)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
     return links.union(_verified(others, distinct, texts, similarity, min_words))
 
 
