@@ -23,6 +23,7 @@ from cohortflow.llm import (
     shared,
     token_files,
 )
+from cohortflow.session import new_folder
 
 # Ends a document in the 49k word vocabulary.
 END_ID = 2
@@ -39,7 +40,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token files of all documents and read them back: each document's place, length and checksum."""
-    path = shared.new_folder(spark, "tokens")
+    path = new_folder(spark, "tokens")
     token_files.write_token_files(table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), END_ID)
     ids = token_files.read_token_files(spark, path)
     return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -1,33 +1,11 @@
-"""What the corpus operators share: the folder all machines see, and measured broadcasts."""
+"""What the corpus operators share: cut lineage, measured broadcasts, and the rows models learn from."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
-
-    Only a session on one machine may leave the setting out; it then gets a
-    temporary folder. On a cluster a missing setting is an error.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-        folder = tempfile.mkdtemp(prefix="corpus-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """The path of a folder in the shared one that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from cohortflow.session import shared_folder
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -36,13 +14,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """As ``cut``, for wider data: kept as Parquet, from which later steps read only the columns they use."""
-    folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def sized(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """``df`` marked for broadcast if a count finds at most ``most_rows``; else the planner is free to shuffle.
 

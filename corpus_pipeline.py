@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.llm import decontamination, jobs, language, line_dedup, near_duplicates, packing, shared
+from cohortflow.llm import decontamination, jobs, language, line_dedup, near_duplicates, packing
+from cohortflow.session import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
     docs = jobs.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = shared.stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
