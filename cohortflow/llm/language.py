@@ -133,5 +133,10 @@ def identify(text: Column, known: LanguageFilter) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, known: LanguageFilter, text_col: str = "text") -> DataFrame:
-    """``docs`` without those whose text is null or has no letter, and so no language."""
+    """``docs`` without those whose text is null or has no letter, and so no language.
+
+    Where no language was learned, every text with a letter stays.
+    """
+    if not known.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return docs.where(identify(F.col(text_col), known)["lang_pred"] != UNKNOWN)
