@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.shared import cut
@@ -17,29 +17,60 @@ def link_quotes(
 ) -> DataFrame:
     """``id`` and ``parent`` of each message that quotes an earlier one.
 
-    A line's quote level is the number of ``>`` marks before it. Each quoted
-    line of at least ``min_words`` words is looked up, by a digest of its
-    words in lower case, among the lines that messages say themselves; where
-    several do, the earliest counts. A line is weaker evidence the more
-    messages say it. The parent is the message with the most evidence at the
-    lowest quote level that has any, so a reply to a missing message joins
-    the next one up.
+    A line's quote level is the number of ``>`` marks before it. All that a
+    message quotes at one level is a passage, looked up among the messages
+    that say just this themselves; so is each of its lines. Both need at
+    least ``min_words`` words and are compared by them, in lower case. Where
+    several messages say the same, the latest before the reply counts, so
+    that replies in a copied conversation stay in their copy.
+
+    The parent is found at the lowest quote level that has any evidence, so a
+    reply to a missing message joins the next one up. There, a whole passage
+    goes before single lines, and of those, a line is weaker evidence the
+    more messages say it.
     """
-    lines = messages.select(
-        F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.explode(F.split(text_col, "\n")).alias("line")
-    ).where("id IS NOT NULL AND sent IS NOT NULL")
-    said = words(F.regexp_replace("line", _MARKS, ""))
-    level = F.length(F.regexp_replace(F.regexp_extract("line", _MARKS, 1), r"\s", ""))
-    lines = lines.select("id", "sent", level.alias("level"), said.alias("words")).where(F.size("words") >= min_words)
-    lines = lines.select("id", "sent", "level", F.size("words").alias("n"), F.md5(F.array_join("words", " ")).alias("digest"))
-    lines = stored(lines, "message-lines")
-    first = lines.where("level = 0").groupBy("digest").agg(
-        F.min(F.struct("sent", "id")).alias("source"), F.count(F.lit(1)).alias("speakers")
-    )
-    quotes = lines.where("level > 0").join(first, "digest").where("source.sent < sent AND source.id != id")
-    evidence = quotes.groupBy("id", "level", "source").agg(F.sum(F.col("n") / F.col("speakers")).alias("weight"))
-    best = F.min(F.struct("level", (-F.col("weight")).alias("weight"), F.col("source.id").alias("parent")))
-    return evidence.groupBy("id").agg(best.alias("best")).select("id", F.col("best.parent").alias("parent"))
+    lines = messages.select(F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.split(text_col, "\n").alias("lines"))
+    lines = lines.where("id IS NOT NULL AND sent IS NOT NULL")
+    said = lambda line: words(F.regexp_replace(line, _MARKS, ""))
+    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", ""))
+    parsed = F.transform("lines", lambda line: F.struct(level(line).alias("level"), said(line).alias("words")))
+    lines = stored(lines.select("id", "sent", parsed.alias("lines")), "message-lines")
+
+    passages = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
+    own = F.filter("lines", lambda line: line["level"] == F.col("level"))
+    passages = passages.select("id", "sent", "level", F.lit(True).alias("whole"), F.flatten(own["words"]).alias("words"))
+    single = lines.select("id", "sent", F.explode("lines").alias("line")).select("id", "sent", "line.level", F.lit(False).alias("whole"), "line.words")
+    parts = passages.union(single).where(F.size("words") >= min_words)
+    parts = parts.select("id", "sent", "level", "whole", F.size("words").alias("n"), F.md5(F.array_join("words", " ")).alias("digest"))
+    parts = stored(parts, "message-parts")
+
+    speakers = parts.where("level = 0").groupBy("whole", "digest").agg(F.count(F.lit(1)).alias("speakers"))
+    quotes = _latest_speakers(parts).join(speakers, ["whole", "digest"])
+    evidence = quotes.groupBy("id", "level", "whole", "source").agg(F.sum(F.col("n") / F.col("speakers")).alias("weight"))
+    order = F.struct("level", (~F.col("whole")).alias("part"), (-F.col("weight")).alias("weight"), F.col("source.id").alias("parent"))
+    return evidence.groupBy("id").agg(F.min(order).alias("best")).select("id", F.col("best.parent").alias("parent"))
+
+
+def _latest_speakers(parts: DataFrame) -> DataFrame:
+    """The quotes among ``parts`` with their ``source``: who last said the same before, as ``sent`` and ``id``.
+
+    Time is cut at the dates of some 250 messages. A quote's source is the
+    latest in its own span or else in an earlier one, so what very many
+    messages say is looked up in as many tasks as there are spans.
+    """
+    some = parts.groupBy(F.pmod(F.xxhash64("id"), F.lit(250))).agg(F.min_by("sent", F.xxhash64("id", "sent")).alias("sent"))
+    bounds = some.agg(F.collect_set("sent").alias("bounds"))
+    spans = parts.crossJoin(F.broadcast(bounds)).withColumn("span", F.size(F.filter("bounds", lambda bound: bound < F.col("sent"))))
+    source = F.when(F.col("level") == 0, F.struct("sent", "id"))
+    spans = stored(spans.drop("bounds").withColumn("said", source), "message-spans")
+
+    same = ["whole", "digest"]
+    before = Window.partitionBy(*same).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = spans.groupBy(*same, "span").agg(F.max("said").alias("last")).select(*same, "span", F.max("last").over(before).alias("earlier"))
+    # Of what was sent at one time, quotes come first: they answer none of it.
+    so_far = Window.partitionBy(*same, "span").orderBy("sent", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, 0)
+    quotes = spans.withColumn("within", F.max("said").over(so_far)).where("level > 0").join(earlier, [*same, "span"])
+    return quotes.withColumn("source", F.coalesce("within", "earlier")).where("source IS NOT NULL AND source.id != id")
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

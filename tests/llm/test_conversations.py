@@ -29,6 +29,16 @@ def test_replies_join_what_they_quote(spark):
     assert found[3].text == "and is it on time" and found[6].text is None
 
 
+def test_copied_conversations_stay_apart(spark):
+    texts = [
+        "where does the ferry leave from\nthanks a lot", "> where does the ferry leave from\n> thanks a lot\nthanks a lot for asking",
+        "> > where does the ferry leave from\n> > thanks a lot\n> thanks a lot for asking\nand when is it",
+    ]
+    rows = [(10 * copy + i, 10 * copy + i, "user", text) for copy in range(1, 30) for i, text in enumerate(texts)]
+    found = build_conversations(spark.createDataFrame(rows, TYPES)).collect()
+    assert {(r.message_id, r.conversation_id, r.depth) for r in found} == {(i, i - i % 10, i % 10) for i, *_ in rows}
+
+
 def test_long_threads_and_no_messages(spark):
     rows = [(i, i, "user", (f"> remark number {i - 1} of the thread\n" if i else "") + f"remark number {i} of the thread") for i in range(40)]
     found = build_conversations(spark.createDataFrame(rows, TYPES)).collect()
