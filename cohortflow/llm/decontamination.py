@@ -25,9 +25,9 @@ def find_passages(
     weighted by how often they occur, the share that both have. Words are
     compared in lower case, without punctuation.
 
-    Windows have the item's size. A window can only reach ``similarity`` if
-    most of its shingles occur in the item, so windows are laid where that
-    many do, which misses none. Their SimHash fingerprints are matched with
+    Windows have the item's size, or less where the text ends. A window can
+    only reach ``similarity`` if most of its shingles occur in the item, so
+    windows are laid where that many do, which misses none. Their SimHash fingerprints are matched with
     the item's over blocks, one of which agrees whenever the two are within
     ``MAX_BITS`` bits, and the shingles decide.
 
@@ -37,14 +37,16 @@ def find_passages(
     """
     marks = items.select(F.col(item_id_col).alias("item_id"), shingles(words(F.col(item_text_col))).alias("item"))
     marks = stored(marks.where(F.size("item") > 0).distinct().withColumn("item_mark", simhash(F.col("item"))), "benchmark-items")
-    least = F.ceil(F.size("item") * (2 * similarity / (1 + similarity)) - 1e-9).cast("int")
-    index = marks.select("item_id", F.size("item").alias("size"), least.alias("least"), F.explode("item").alias("shingle"))
+    index = marks.select("item_id", F.size("item").alias("size"), F.explode("item").alias("shingle"))
 
     # Where in which text an item's shingles occur; copies of a text share their row.
-    places = docs.select(F.md5(text_col).alias("digest"), F.posexplode(shingles(words(F.col(text_col)))).alias("at", "shingle"))
-    hits = places.join(sized(index.distinct(), 2_000_000), "shingle").groupBy("digest", "item_id", "size", "least")
+    places = docs.select(F.md5(text_col).alias("digest"), shingles(words(F.col(text_col))).alias("all"))
+    places = places.select("digest", F.size("all").alias("total"), F.posexplode("all").alias("at", "shingle"))
+    hits = places.join(sized(index.distinct(), 2_000_000), "shingle").groupBy("digest", "total", "item_id", "size")
     hits = hits.agg(F.sort_array(F.collect_set("at")).alias("hits"))
-    enough = F.filter("hits", lambda at, i: F.get("hits", i + F.col("least") - 1) < at + F.col("size"))
+    both = lambda at: F.col("size") + F.least(F.col("size"), F.col("total") - at)
+    least = lambda at: F.ceil(both(at) * (similarity / (1 + similarity)) - 1e-9).cast("int")
+    enough = F.filter("hits", lambda at, i: F.get("hits", i + least(at) - 1) < at + F.col("size"))
     likely = stored(hits.select("digest", "item_id", "size", enough.alias("starts")).where(F.size("starts") > 0), "benchmark-hits")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

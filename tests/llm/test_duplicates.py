@@ -91,6 +91,9 @@ def test_passages_against_all_windows(spark):
             passage[at : at + 1] = rng.choice([["new"], ["new", passage[at]], []])
             passage = passage or ["none"]
         rows.append((doc, f"{sentence(doc, 40)}. {' '.join(passage).upper()}, {sentence(900 + doc, 40)}", "en"))
+    for doc, share in enumerate((0.75, 0.8, 0.82, 0.85, 0.88, 0.95), 40):  # texts that end inside an item
+        part = " ".join(items[7][: int(len(items[7]) * share)])
+        rows += [(doc, part, "en"), (doc + 10, f"{sentence(doc, 40)} {part}", "en")]
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()] + [(10, None)], "item_id int, text string")
     found = {(r.doc_id, r.item_id): r for r in find_passages(documents(spark, rows), benchmark).collect()}
     expected = {}
