@@ -2,58 +2,53 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import components
 from cohortflow.llm.shared import sized
-from cohortflow.llm.text_sql import bits_apart, blocks, counted_bits, from_counts, words
+from cohortflow.llm.text_sql import let, shingles, words
 from cohortflow.session import stored
 
-_BAG = 47
+_BAG = 256
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words, with its document, its place there and a hash of its words.
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line of five words or more, with its document, its place there and a hash of its words.
 
     With 64 bits, three pairs of lines would be taken for equal among ten billion distinct ones.
     """
     rows = docs.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
+    rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") >= 5)
     return rows.withColumn("digest", F.xxhash64("words"))
 
 
 def find_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, max_bits: int = 3, cuts: int = 5, min_words: int = 5,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, similarity: float = 0.8, samples: int = 12, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The lines to drop: those that repeat an earlier one, or nearly do.
 
     One row per line: the document's id, ``copy`` (a hash of its text),
     ``line`` (from 0), and ``kept_id`` and ``kept_line``, where the group's
     first occurrence stands. Lines are compared by their words, in lower case
-    and without punctuation; those of fewer than ``min_words`` recur by
-    chance and are left alone.
+    and without punctuation.
 
-    Equal lines are one. The SimHash fingerprints of distinct lines are cut
-    into ``cuts`` blocks; two that differ in at most ``max_bits`` bits agree
-    in all but ``max_bits`` blocks, and are joined on those. A pair counts if
-    its edit similarity in words, one minus the edits per word of the longer
-    line, is at least ``similarity``. Groups follow such links over any
-    distance. More ``cuts`` make longer join keys, for larger corpora.
+    Equal lines are one; those of under five words are left alone. Distinct lines are compared if they
+    share one of the ``samples`` runs of words that each is indexed under. A
+    pair counts if its edit similarity in words, one minus the edits per word
+    of the longer line, is at least ``similarity``. Groups follow such links
+    over any distance. More ``samples`` find more of the long lines that are
+    only just similar.
 
     Null texts have no lines. Rows with equal id and text are one document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    occurrences = stored(_marked(_lines(texts, min_words)), "lines")
-    distinct = occurrences.groupBy("digest").agg(
-        F.min(F.struct("id", "copy", "line")).alias("first"), F.min("mark").alias("mark"), F.min("traits").alias("traits"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    hashed = _lines(texts).select("id", "copy", "line", "digest", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    traits, keys = _traits(F.col("hashes")), _keys(F.col("hashes"), samples)
+    occurrences = stored(hashed.select("id", "copy", "line", "digest", traits.alias("traits"), keys.alias("keys")), "lines")
+    distinct = occurrences.groupBy("digest").agg(F.min(F.struct("id", "copy", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct, "distinct-lines")
-    roots = components(_links(distinct, texts, similarity, max_bits, cuts, min_words))
+    roots = components(_links(occurrences, distinct, texts, similarity))
 
     grouped = distinct.join(roots, F.col("digest") == F.col("node"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
@@ -66,82 +61,86 @@ def find_repeated_lines(
     )
 
 
-def _marked(lines: DataFrame) -> DataFrame:
-    """The lines with their fingerprint and ``traits`` in place of their words.
+def _traits(hashes: Column) -> Column:
+    """Of a line's hashed words, the number, and 256 bits of which each word sets one, as four longs."""
 
-    ``traits`` holds the number of words, up to 65,535, above 47 bits of which each word sets one.
+    def bag(codes: Column, part: int) -> Column:
+        bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)))
+        grown = lambda bits, code: F.when(F.shiftright(code, 6) == part, bits.bitwiseOR(bit(code))).otherwise(bits)
+        return F.aggregate(codes, F.lit(0).cast("long"), grown)
 
-    Words are rows here, whose bits are summed per line before the shuffle: much faster than going through arrays.
-    """
-    keys = ["id", "copy", "line", "digest"]
-    bits = counted_bits(F.xxhash64("word"))
-    sums = [F.sum(column).alias(f"sum_{i}") for i, column in enumerate(bits)]
-    bag = F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(word), {_BAG}) AS int)))").alias("bag")
-    counted = lines.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(*sums, bag, F.count(F.lit(1)).alias("n"))
-    return counted.select(
-        *keys,
-        from_counts([F.col(f"sum_{i}") for i in range(len(bits))], F.col("n")).alias("mark"),
-        (F.shiftleft(F.least("n", F.lit((1 << 16) - 1)), _BAG) + F.col("bag")).alias("traits"),
-    )
+    codes = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(_BAG - 1)).cast("int"))
+    return let(codes, lambda own: F.struct(F.size(own).alias("size"), *[bag(own, i).alias(f"bag_{i}") for i in range(_BAG // 64)]))
 
 
-def _keys(mark: str, max_bits: int, cuts: int) -> list[Column]:
-    """What fingerprints are joined on: all choices of as many blocks as surely agree."""
-    cut = blocks(F.col(mark), cuts)
-    return [F.xxhash64(F.lit(i), *[cut[k] for k in chosen]) for i, chosen in enumerate(combinations(range(cuts), cuts - max_bits))]
+def _keys(hashes: Column, samples: int) -> Column:
+    """The runs of hashed words that a line is indexed under: those with the smallest hashes, so that similar lines choose alike.
+
+    With one edit per five words, lines of up to 19 words keep a run of three
+    words, and longer ones a run of four. Only a five-word line with another
+    word in its middle does not, so its outer words are a key too. Lines of 16
+    to 19 words may be similar to shorter and to longer ones and have both
+    kinds of run. Shorter lines are similar only if they are equal.
+    """
+    smallest = lambda width: F.slice(F.sort_array(F.array_distinct(shingles(hashes, width))), 1, samples)
+    none = F.array().cast("array<bigint>")
+    n = F.size(hashes)
+    outer = F.array(F.xxhash64(*[F.get(hashes, F.lit(i)) for i in (0, 1, 3, 4)]))
+    return (
+        F.when(n < 5, none).when(n == 5, F.concat(smallest(3), outer)).when(n < 16, smallest(3))
+        .when(n < 20, F.concat(smallest(3), smallest(4))).otherwise(smallest(4))
+    )
 
 
-def _may_match(a: str, b: str, max_bits: int, similarity: float) -> Column:
-    """Whether fingerprints are near and nothing in the lines' traits rules the similarity out.
+def _may_match(a: str, b: str, similarity: float) -> Column:
+    """Whether nothing in two lines' traits rules the similarity out.
 
     Each edit takes at most one word out of a line, so similar lines have few words that the other lacks.
     """
-    traits = [F.col(f"{x}.traits") for x in (a, b)]
-    sizes = [F.shiftright(x, _BAG) for x in traits]
-    bags = [x.bitwiseAND(F.lit((1 << _BAG) - 1)) for x in traits]
+    sizes = [F.col(f"{x}.traits.size") for x in (a, b)]
     most = (1 - similarity) * F.greatest(*sizes) + 1e-9
-    both = bags[0].bitwiseAND(bags[1])
-    alike = bits_apart(F.col(f"{a}.mark"), F.col(f"{b}.mark")) <= max_bits
-    for size, bag in zip(sizes, bags, strict=True):
-        alike &= (bits_apart(bag, both) <= most) & (F.greatest(*sizes) - size <= most)
+    alike = F.abs(sizes[0] - sizes[1]) <= most
+    bags = [[F.col(f"{x}.traits.bag_{i}") for i in range(_BAG // 64)] for x in (a, b)]
+    for own, other in (bags, bags[::-1]):
+        alike &= sum(F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(own, other, strict=True)) <= most
     return alike
 
 
-def _links(distinct: DataFrame, texts: DataFrame, similarity: float, max_bits: int, cuts: int, min_words: int) -> DataFrame:
+def _links(occurrences: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Enough pairs of near-duplicate lines to connect all that are linked.
 
     A line copied thousands of times with small changes would give millions
-    of pairs. So the lines of a block are first compared with its smallest
-    one alone. Only those that this leaves unconnected are compared with each
-    other.
+    of pairs. So the lines that share a key are first compared with the
+    smallest of them alone. Only those that this leaves unconnected are
+    compared with each other.
     """
-    keys = _keys("mark", max_bits, cuts)
-    index = distinct.where("mark IS NOT NULL").select(F.struct("digest", "mark", "traits").alias("own"), F.explode(F.array(*keys)).alias("key"))
-    same = Window.partitionBy("key")
-    index = index.select("*", F.min("own").over(same).alias("low"), F.count(F.lit(1)).over(same).alias("n"))
-    index = stored(index.where("n > 1").drop("n"), "line-blocks")
-
-    first = index.where(_may_match("own", "low", max_bits, similarity) & F.expr("own.digest != low.digest"))
-    first = first.select(F.col("low.digest").alias("a"), F.col("own.digest").alias("b"))
-    links = _verified(first.distinct(), distinct, texts, similarity, min_words)
-
-    grouped = index.select("key", "own.*").join(components(links), F.col("digest") == F.col("node"), "left")
-    grouped = grouped.select("key", "digest", "mark", "traits", F.coalesce("root", "digest").alias("root"))
+    index = occurrences.select("digest", "traits", F.explode("keys").alias("key"))
+    shared = index.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high")
+    shared = stored(shared.select("key", "low"), "shared-keys")
+    index = stored(index.join(sized(shared, 2_000_000), "key").distinct(), "line-index")
+
+    lows = index.where("digest = low").select("key", "digest", "traits")
+    a, b = index.where("digest != low").alias("a"), lows.alias("b")
+    first = a.join(b, (F.col("a.key") == F.col("b.key")) & _may_match("a", "b", similarity))
+    links = _verified(first.select(F.col("b.digest").alias("a"), F.col("a.digest").alias("b")).distinct(), distinct, texts, similarity)
+
+    grouped = index.join(components(links), F.col("digest") == F.col("node"), "left")
+    grouped = stored(grouped.select("key", "digest", "traits", F.coalesce("root", "digest").alias("root")), "line-roots")
+    open_keys = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    grouped = grouped.join(open_keys, "key")
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
-    # Two lines may meet under several keys; the first counts.
-    once = F.coalesce(*[F.when(x == y, x) for x, y in zip(*(_keys(f"{c}.mark", max_bits, cuts) for c in "ab"), strict=True)])
-    others = a.join(b, apart & _may_match("a", "b", max_bits, similarity) & (F.col("a.key") == once)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
-    return links.union(_verified(others, distinct, texts, similarity, min_words))
+    others = a.join(b, apart & _may_match("a", "b", similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
+    return links.union(_verified(others, distinct, texts, similarity))
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose lines are similar, word by word. Only documents where such lines stand first are read again."""
     pairs = stored(pairs, "line-pairs")
     wanted = sized(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct(), 1_000_000)
     places = distinct.join(wanted, "digest").select(F.col("first.id").alias("in_id"), F.col("first.copy").alias("in_copy")).distinct()
     there = F.col("id").eqNullSafe(F.col("in_id")) & (F.xxhash64("text") == F.col("in_copy"))
-    lines = _lines(texts.join(sized(places, 1_000_000), there, "left_semi"), min_words).join(wanted, "digest")
+    lines = _lines(texts.join(sized(places, 1_000_000), there, "left_semi")).join(wanted, "digest")
     found = lines.select("digest", _letters(F.col("words")).alias("letters")).groupBy("digest").agg(F.min("letters").alias("letters"))
     found = stored(found, "compared-lines")
     a = found.select(F.col("digest").alias("a"), F.col("letters").alias("x"))

@@ -124,22 +124,45 @@ def test_repeated_lines(spark):
     near = line.replace(line.split()[20], "changed")
     rows = [
         (1, f"{line}\nshort one\n{other}", "en"), (2, f"short one\n{line.upper()}!\nown words of this very document", "en"),
-        (3, f"{sentence(3, 40)}\n{other}\n{other}", "en"), (4, near, "en"), (5, None, "en"),
+        (3, f"{sentence(3, 40)}\n{other}\n{other}\n--\n--", "en"), (4, near, "en"), (5, None, "en"),
     ]
     docs = documents(spark, rows)
-    found = {(r.doc_id, r.line, r.kept_id, r.kept_line) for r in find_repeated_lines(docs, max_bits=4, cuts=6).collect()}
-    assert {(2, 1, 1, 0), (3, 1, 1, 2), (3, 2, 1, 2)} <= found <= {(2, 1, 1, 0), (3, 1, 1, 2), (3, 2, 1, 2), (4, 0, 1, 0)}
-    left = {r.doc_id: r.text for r in drop_repeated_lines(docs, max_bits=4, cuts=6).collect()}
+    found = {(r.doc_id, r.line, r.kept_id, r.kept_line) for r in find_repeated_lines(docs).collect()}
+    assert found == {(2, 1, 1, 0), (3, 1, 1, 2), (3, 2, 1, 2), (4, 0, 1, 0)}
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert left[1] == rows[0][1] and left[2] == "short one\nown words of this very document"
-    assert left[3] == sentence(3, 40) and left[5] is None
+    assert left[3] == f"{sentence(3, 40)}\n--\n--" and left[4] == "" and left[5] is None
 
 
 def test_lines_that_differ_in_a_word_are_found(spark):
-    # Long lines, so that one changed word of many flips few bits of a fingerprint.
     lines = [sentence(i, 400) for i in range(30)]
     rows = [(i, x, "en") for i, x in enumerate(lines)] + [(100 + i, x + " end", "en") for i, x in enumerate(lines)]
     found = find_repeated_lines(documents(spark, rows)).collect()
-    assert all(r.doc_id == r.kept_id + 100 for r in found) and len(found) >= 24
+    assert all(r.doc_id == r.kept_id + 100 for r in found) and len(found) == 30
+
+
+def test_near_lines_of_all_lengths_are_found(spark):
+    rng, rows, pairs = random.Random(4), [], set()
+    for n in (5, 7, 10, 15, 17, 20, 30, 60, 100):
+        for edits in {1, n // 10, n // 5} - {0}:
+            for _ in range(10):
+                line = [f"w{rng.randrange(5000)}" for _ in range(n)]
+                near = list(line)
+                for at in rng.sample(range(n), edits):
+                    near[at] = f"x{rng.randrange(10**6)}"
+                pairs.add((len(rows), len(rows) + 1))
+                rows += [(len(rows), " ".join(line), "en"), (len(rows) + 1, " ".join(near), "en")]
+    found = {(r.kept_id, r.doc_id) for r in find_repeated_lines(documents(spark, rows)).collect()}
+    assert found <= pairs and len(found) >= 0.98 * len(pairs)
+
+
+def test_passages_shared_by_variants_of_a_line(spark):
+    # The variants of one template are one group, however they differ from its smallest line.
+    line = sentence(1, 40).split()
+    rows = [(i, " ".join([*line[:i], f"variant{i}", *line[i + 1 :]]), "en") for i in range(40)]
+    rows += [(100 + i, f"{sentence(50 + i, 60)} {' '.join(line[:20])}", "en") for i in range(20)]
+    found = {(r.doc_id, r.kept_id) for r in find_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {(i, 0) for i in range(1, 40)}
 
 
 def test_lines_of_odd_documents(odd_documents, no_documents):
