@@ -14,12 +14,12 @@ _BAG = 256
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of five words or more, with its document, its place there and a hash of its words.
+    """Every line that has a word, with its document, its place there and a hash of its words.
 
     With 64 bits, three pairs of lines would be taken for equal among ten billion distinct ones.
     """
     rows = docs.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") >= 5)
+    rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     return rows.withColumn("digest", F.xxhash64("words"))
 
 
@@ -33,7 +33,7 @@ def find_repeated_lines(
     first occurrence stands. Lines are compared by their words, in lower case
     and without punctuation.
 
-    Equal lines are one; those of under five words are left alone. Distinct lines are compared if they
+    Equal lines are one, however short. Distinct lines are compared if they
     share one of the ``samples`` runs of words that each is indexed under. A
     pair counts if its edit similarity in words, one minus the edits per word
     of the longer line, is at least ``similarity``. Groups follow such links

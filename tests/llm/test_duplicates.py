@@ -128,9 +128,9 @@ def test_repeated_lines(spark):
     ]
     docs = documents(spark, rows)
     found = {(r.doc_id, r.line, r.kept_id, r.kept_line) for r in find_repeated_lines(docs).collect()}
-    assert found == {(2, 1, 1, 0), (3, 1, 1, 2), (3, 2, 1, 2), (4, 0, 1, 0)}
+    assert found == {(2, 0, 1, 1), (2, 1, 1, 0), (3, 1, 1, 2), (3, 2, 1, 2), (4, 0, 1, 0)}
     left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    assert left[1] == rows[0][1] and left[2] == "short one\nown words of this very document"
+    assert left[1] == rows[0][1] and left[2] == "own words of this very document"
     assert left[3] == f"{sentence(3, 40)}\n--\n--" and left[4] == "" and left[5] is None
 
 
