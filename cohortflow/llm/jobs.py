@@ -21,6 +21,7 @@ from cohortflow.llm import (
     quality_rules,
     secret_scan,
     shared,
+    source_divergence,
     token_files,
 )
 from cohortflow.session import new_folder
@@ -104,3 +105,8 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all documents that repeat an earlier one, exactly or nearly, and where that stands."""
     return line_dedup.find_repeated_lines(table(spark, folder, "documents"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording lies from that of the others in its language, and its telling terms."""
+    return source_divergence.audit_sources(table(spark, folder, "documents"))
