@@ -19,6 +19,7 @@ from cohortflow.llm import (
     packing,
     quality_model,
     quality_rules,
+    repeated_passages,
     secret_scan,
     shared,
     source_divergence,
@@ -110,3 +111,13 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's wording lies from that of the others in its language, and its telling terms."""
     return source_divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 400 bytes or more that stand elsewhere too: what went, and a checksum of the rest."""
+    found = repeated_passages.cut_repeats(table(spark, folder, "documents"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
