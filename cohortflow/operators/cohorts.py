@@ -64,7 +64,7 @@ def attach_finance_drivers(summary: DataFrame, finance: DataFrame) -> DataFrame:
 _CURVE_BUCKETS = 16
 
 
-def _expand_over_curve(df: DataFrame, curve: DataFrame) -> DataFrame:
+def expand_over_curve(df: DataFrame, curve: DataFrame) -> DataFrame:
     """Pair every row of ``df`` with every row of a month-indexed curve, of any length.
 
     Each curve row falls into one bucket by a hash of its month, and each
@@ -79,7 +79,7 @@ def _expand_over_curve(df: DataFrame, curve: DataFrame) -> DataFrame:
 
 def expand_retention_horizon(df: DataFrame, retention: DataFrame) -> DataFrame:
     """One row per input row and retention-curve row, whatever its month index."""
-    return _expand_over_curve(df, retention.select("month_index", F.col("retention_rate_t").alias("retention_rate")))
+    return expand_over_curve(df, retention.select("month_index", F.col("retention_rate_t").alias("retention_rate")))
 
 
 def attach_arpu(df: DataFrame, arpu: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def project_activity(summary: DataFrame, retention: DataFrame, arpu: DataFrame)
     The same horizon as ``project_cohorts``, without the driver join, so
     repeated driver rows do not repeat these rows.
     """
-    x = _expand_over_curve(summary, curve_horizon(retention, arpu))
+    x = expand_over_curve(summary, curve_horizon(retention, arpu))
     active = M.active_customers("new_customers", "retention_rate")
     return x.select(
         "cohort",
@@ -144,7 +144,7 @@ def project_cohorts(
     the cohorts are expanded, so only C x H rows are ever produced.
     """
     with_drivers = attach_finance_drivers(summary, finance)
-    return measure_months(_expand_over_curve(with_drivers, curve_horizon(retention, arpu)))
+    return measure_months(expand_over_curve(with_drivers, curve_horizon(retention, arpu)))
 
 
 def project_by_channel(

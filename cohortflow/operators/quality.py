@@ -232,3 +232,30 @@ def feed_freshness(google: DataFrame, meta: DataFrame) -> DataFrame:
         )
 
     return months("google", google).unionByName(months("meta", meta))
+
+
+def _plain_name(name: str) -> Column:
+    """A name in lower case, with single blanks between its words and none around them."""
+    return F.trim(F.lower(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def channel_name_repair(unmatched: DataFrame, finance: DataFrame, most_edits: int = 2) -> DataFrame:
+    """For each channel without finance assumptions, the one that it probably misspells.
+
+    Names are compared without case and extra blanks. The channel with the
+    fewest edits is suggested, up to ``most_edits``; none if two are equally
+    near. Only names of similar length can be near enough, so they are joined
+    on it. NULL and blank names get no suggestion.
+    """
+    names = unmatched.select("channel").distinct().withColumn("name", _plain_name("channel"))
+    known = finance.select(F.col("channel").alias("known")).where("known IS NOT NULL AND known != 'DEFAULT'").distinct()
+    known = known.withColumn("known_name", _plain_name("known"))
+    size = F.length("known_name")
+    known = known.withColumn("size", F.explode(F.sequence(size - most_edits, size + most_edits)))
+    near = names.where("name != ''").join(known, F.length("name") == F.col("size"))
+    near = near.withColumn("edits", F.levenshtein("name", "known_name")).where(F.col("edits") <= most_edits)
+    best = near.groupBy(F.col("channel").alias("_channel"), "edits").agg(F.min("known").alias("low"), F.max("known").alias("high"))
+    best = best.groupBy("_channel").agg(F.min(F.struct("edits", "low", "high")).alias("best")).where("best.low = best.high")
+    return names.join(best, F.col("channel") == F.col("_channel"), "left").select(
+        "channel", F.col("best.low").alias("suggested_channel"), F.col("best.edits").alias("edits")
+    )

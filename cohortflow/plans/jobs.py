@@ -8,12 +8,14 @@ do so as part of the call and return what a reader would then see.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions import metrics as M
+from cohortflow.operators import activity as AC
 from cohortflow.operators import campaigns as CP
 from cohortflow.operators import cohorts as CH
 from cohortflow.operators import dictionary as DC
@@ -22,14 +24,18 @@ from cohortflow.operators import lifetime as LT
 from cohortflow.operators import planning as PL
 from cohortflow.operators import quality as QA
 from cohortflow.operators import reports as RP
+from cohortflow.operators import response as RS
+from cohortflow.operators import restatements as RT
+from cohortflow.operators import uncertainty as UN
 from cohortflow.plans import publish as PB
 from cohortflow.plans import refresh as RF
 from cohortflow.plans.pipeline import UnitEconomics, build
 from cohortflow.schemas import CAMPAIGN_KEY, COHORT_KEY, MONTHLY_COHORTS_COLUMNS
-from cohortflow.session import stored
+from cohortflow.session import new_folder, stored
 from cohortflow.sources import files as FL
 from cohortflow.sources import tables as TB
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
+from cohortflow.streaming import feed_refresh as FR
 
 COHORT_MONTH_KEY = [*COHORT_KEY, "month_index"]
 
@@ -433,6 +439,69 @@ def budget_shift(spark: SparkSession, folder: str) -> DataFrame:
     return PL.budget_shift(ltv, summary)
 
 
+def channel_response(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget split that makes the most of each channel's diminishing returns."""
+    inp = _inputs(spark, folder)
+    summary = _shared_summary(inp)
+    ltv = LT.ltv_cac_from_projection(CH.project_cohorts(summary, inp.finance, inp.retention, inp.arpu))
+    return RS.channel_response(stored(ltv, "lifetime-metrics"), summary)
+
+
+def ltv_cac_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% interval around each channel's pooled LTV/CAC."""
+    inp = _inputs(spark, folder)
+    summary = _shared_summary(inp)
+    ltv = stored(LT.ltv_cac_from_projection(CH.project_cohorts(summary, inp.finance, inp.retention, inp.arpu)), "lifetime-metrics")
+    return UN.ltv_cac_intervals(_ads(inp), ltv, RP.ltv_cac_by_channel(ltv, summary))
+
+
+def campaign_break_even(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash that each campaign ties up, and when it has paid back."""
+    outputs = _economics(spark, folder)
+    return PL.campaign_break_even(outputs.campaign_month_totals, outputs.monthly_cohorts, _inputs(spark, folder).finance)
+
+
+def assumption_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """LTV/CAC and payback with one assumption 10% lower or higher."""
+    inp = _inputs(spark, folder)
+    return PL.assumption_sensitivity(_shared_summary(inp), inp.finance, inp.retention, inp.arpu)
+
+
+# Campaigns from day to day, and what the feeds said earlier.
+
+def campaign_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's unbroken runs of delivery."""
+    inp = _inputs(spark, folder)
+    return AC.campaign_flights(inp.google, inp.meta)
+
+
+def campaign_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a campaign's spend left its usual range."""
+    return AC.campaign_alerts(_ads(_inputs(spark, folder)))
+
+
+def cac_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign did to its channel's acquisition cost."""
+    return AC.cac_change_drivers(stored(_campaigns(_inputs(spark, folder)), "campaign-months"))
+
+
+def feeds_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """The daily fact table as the platforms reported it at a past moment."""
+    inp = _inputs(spark, folder)
+    return RT.feeds_as_of(inp.google, inp.meta, as_of)
+
+
+def late_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend still to arrive for recent months, as seen at every past month end."""
+    inp = _inputs(spark, folder)
+    return RT.late_spend_forecast(stored(RT.late_spend_by_month(inp.google, inp.meta), "late-spend"))
+
+
+def channel_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel that each unmatched name probably misspells."""
+    return QA.channel_name_repair(unmatched_channels(spark, folder), _inputs(spark, folder).finance)
+
+
 # Loading, storing and publishing.
 
 def _source(folder: str, name: str) -> str:
@@ -497,3 +566,12 @@ def refresh_unit_economics(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run over the folder's files; returns the stored campaign P&L."""
     sources = {name: _source(folder, name) for name in INPUT_NAMES}
     return RF.refresh_unit_economics(spark, sources)
+
+
+def feed_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds in from their first file, month by month; returns the stored campaign P&L."""
+    inputs, namespace = _inputs(spark, folder), "stg_streamed"
+    FR.create_feed_store(spark, inputs, namespace)
+    landing = [_source(folder, name) for name in ("google_ads_daily", "meta_ads_daily")]
+    FR.start_feed_refresh(spark, *landing, inputs, namespace, new_folder(spark, "feed-refresh")).awaitTermination()
+    return RF.published_outputs(spark, namespace)["channel_campaign_monthly_pnl"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.functions.metrics import cohort_month
 from cohortflow.operators.dictionary import DESCRIPTIONS
 from cohortflow.plans.pipeline import OUTPUT_NAMES
-from cohortflow.sources.tables import replace_table
+from cohortflow.sources.tables import drop_staging, stage_table, swap_in
 
 # Month column each stored output is partitioned by. Every join, grouping and
 # window behind an output stays within one such month. The daily fact table
@@ -52,16 +52,23 @@ def storage_frame(name: str, df: DataFrame) -> DataFrame:
 
 
 def publish_output(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Replace the stored table of one output whole and publish it; returns the view."""
-    spark = df.sparkSession
-    replace_table(storage_frame(name, df), table_name(namespace, name), [OUTPUT_PARTITIONS[name]])
+    """Replace the stored table of one output whole and publish it; returns the view.
+
+    The view reads the staging table while the stored one is replaced, so
+    readers find it at any time.
+    """
+    spark, table, partition_by = df.sparkSession, table_name(namespace, name), [OUTPUT_PARTITIONS[name]]
     comments = {column: DESCRIPTIONS.get(column, "").replace("'", "\\'") for column in df.columns}
     columns = ", ".join(f"`{column}` COMMENT '{text}'" for column, text in comments.items())
     selected = ", ".join(f"`{column}`" for column in df.columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view_name(namespace, name)} ({columns}) "
-        f"AS SELECT {selected} FROM {table_name(namespace, name)}"
-    )
+
+    def show(source: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {view_name(namespace, name)} ({columns}) AS SELECT {selected} FROM {source}")
+
+    show(stage_table(storage_frame(name, df), table, partition_by))
+    swap_in(spark, table, partition_by)
+    show(table)
+    drop_staging(spark, table)
     return spark.table(view_name(namespace, name))
 
 

@@ -32,7 +32,7 @@ from cohortflow.plans.publish import (
 from cohortflow.session import Kept, setting
 from cohortflow.sources import files
 from cohortflow.sources.inputs import INPUT_NAMES, AdInputs
-from cohortflow.sources.tables import by_month, stage_table, swap_in
+from cohortflow.sources.tables import by_month, drop_staging, stage_table, swap_in
 
 # Where each input is stored.
 INPUT_TABLES = {
@@ -69,34 +69,35 @@ def refresh_unit_economics(
         stage_table(by_month(source) if "date" in source.columns else source, input_tables[name])
     for name in INPUT_NAMES:
         swap_in(spark, input_tables[name])
+        drop_staging(spark, input_tables[name])
     with Kept(spark) as keep:
         outputs = build(AdInputs.from_tables(spark, input_tables), keep, keep_projection=True).outputs()
         return publish_views(outputs, namespace)["channel_campaign_monthly_pnl"]
 
 
 def published_outputs(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """The published views by output name, as other sessions may have changed them since this one last looked."""
+    for name in OUTPUT_NAMES:
+        spark.catalog.refreshTable(table_name(namespace, name))
     return {name: spark.table(view_name(namespace, name)) for name in OUTPUT_NAMES}
 
 
-def _in_months(column: str, months: list[dt.date]) -> Column:
-    """``column`` falls in one of the listed months; range predicates push down to the scan."""
+def in_months(column: str, months: list[dt.date | None]) -> Column:
+    """``column`` falls in one of the listed months, None being that of NULL dates; ranges push down to the scan."""
     col = F.col(column)
     return reduce(
-        lambda a, b: a | b,
-        [(col >= F.lit(m)) & (col < F.add_months(F.lit(m), 1)) for m in months],
+        Column.__or__,
+        [col.isNull() if m is None else (col >= F.lit(m)) & (col < F.add_months(F.lit(m), 1)) for m in months],
         F.lit(False),
     )
 
 
-def _month_starts(months: list) -> list[dt.date]:
-    starts = []
-    for m in months:
-        d = m if isinstance(m, dt.date) else dt.date.fromisoformat(str(m))
-        starts.append(d.replace(day=1))
-    return sorted(set(starts))
+def _month_starts(months: list) -> list[dt.date | None]:
+    starts = {None if m is None else (m if isinstance(m, dt.date) else dt.date.fromisoformat(str(m))).replace(day=1) for m in months}
+    return sorted(starts, key=lambda m: (m is not None, m))
 
 
-def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date]) -> None:
+def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date | None]) -> None:
     """Put the rows of ``df`` in place of those that ``table`` has for ``months``.
 
     Months with new rows are overwritten one folder at a time, so readers
@@ -106,10 +107,11 @@ def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     # At most one row per listed month.
-    left = {row[0] for row in df.where(F.col(column).isin(months)).select(column).distinct().collect()}
+    left = {row[0] for row in df.where(in_months(column, months)).select(column).distinct().collect()}
     for month in months:
         if month not in left:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE'{month}')")
+            value = "NULL" if month is None else f"DATE'{month}'"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {value})")
 
 
 def refresh_changed_months(
@@ -119,14 +121,14 @@ def refresh_changed_months(
 
     Rows of the listed months are rebuilt from the current feeds; months that
     no longer have feed rows lose their stored rows; every other month's
-    stored partitions are left untouched. Rerunning with the same months
-    changes nothing. Returns the published ltv_cac.
+    stored partitions are left untouched. None stands for the rows without a
+    date. Rerunning with the same months changes nothing. Returns the published ltv_cac.
     """
     starts = _month_starts(months)
     if starts:
         changed = AdInputs(
-            google=inputs.google.where(_in_months("date", starts)),
-            meta=inputs.meta.where(_in_months("date", starts)),
+            google=inputs.google.where(in_months("date", starts)),
+            meta=inputs.meta.where(in_months("date", starts)),
             finance=inputs.finance,
             retention=inputs.retention,
             arpu=inputs.arpu,

@@ -27,6 +27,9 @@ _DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
 }
 
+# Folders named since each ``scratch`` that is still open.
+_SCOPES: list[list[str]] = []
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the engine's defaults where the session has no value of its own."""
@@ -66,7 +69,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a folder in the shared one that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if _SCOPES:
+        _SCOPES[-1].append(folder)
+    return folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -81,6 +87,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes, on leaving, every folder that ``new_folder`` named meanwhile."""
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for folder in _SCOPES.pop():
+            remove_folder(spark, folder)
+
+
 class Kept:
     """``stored`` for the length of a run: on leaving, the folders it made are removed."""
 
@@ -99,5 +122,4 @@ class Kept:
 
     def __exit__(self, *_: object) -> None:
         for folder in self._folders:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_folder(self._spark, folder)

@@ -24,6 +24,12 @@ from cohortflow.schemas import (
     RETENTION_CURVE_SCHEMA,
 )
 
+CSV_OPTIONS = {
+    "header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "dateFormat": "yyyy-MM-dd",
+    # Export timestamps are UTC, whatever the session's time zone.
+    "timeZone": "UTC",
+}
+
 
 class SchemaMismatch(ValueError):
     """A source's columns differ in name or order from the declared schema."""
@@ -65,16 +71,7 @@ def read_source(
             raise SchemaMismatch(f"{path}: columns {header} differ from declared {schema.names}")
         return (
             spark.read.schema(schema)
-            .options(
-                header=True,
-                enforceSchema=False,
-                mode="FAILFAST",
-                escape='"',
-                dateFormat="yyyy-MM-dd",
-                # Export timestamps are UTC, whatever the session's time zone.
-                timeZone="UTC",
-                multiLine=multi_line,
-            )
+            .options(**CSV_OPTIONS, multiLine=multi_line)
             .csv(path)
         )
     if fmt != "parquet":

@@ -7,7 +7,10 @@ header or an unparseable value fails the write, with the old version still
 in place. Since no folder is used twice, a load can be run again at any time:
 after a stop, or from a new process whose catalog doesn't know the table.
 
-Folders of earlier versions stay until an administrator removes them.
+A table whose columns stay the same is pointed at its new folder in one step,
+so readers find it at any time. The version before stays for those that are
+still reading it; older ones are removed if this run made them. Folders left
+by other runs stay until an administrator removes them.
 """
 
 from __future__ import annotations
@@ -17,10 +20,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.functions.metrics import cohort_month
-from cohortflow.session import setting
+from cohortflow.session import remove_folder, setting
 from cohortflow.sources import files
 
 STAGING_SUFFIX = "__staging"
+_VERSIONS_KEPT = 2
+# The folders that this run made for each table, the latest last.
+_made: dict[str, list[str]] = {}
 
 
 def ensure_namespace(spark: SparkSession, table_name: str) -> None:
@@ -49,18 +55,35 @@ def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     with setting(df.sparkSession, "spark.sql.caseSensitive", "true"):
         writer.saveAsTable(staging)
+    _made.setdefault(name, []).append(folder)
     return staging
 
 
-def swap_in(spark: SparkSession, name: str, partitioned: bool = False) -> DataFrame:
+def swap_in(spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` with its staging table; returns the table."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging_name(name)} RENAME TO {name}")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    staging = staging_name(name)
+    new = spark.table(staging).schema
+    same = spark.catalog.tableExists(name) and spark.table(name).schema == new
+    if same and not partition_by:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_made[name][-1]}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in new)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION '{_made[name][-1]}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 
 
+def drop_staging(spark: SparkSession, name: str) -> None:
+    """Forget the staging table of ``name``, whose files the table has now, and remove versions that nobody reads."""
+    spark.sql(f"DROP TABLE IF EXISTS {staging_name(name)}")
+    while len(_made[name]) > _VERSIONS_KEPT:
+        remove_folder(spark, _made[name].pop(0))
+
+
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` whole with the rows of ``df``; returns the table.
 
@@ -68,7 +91,9 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     replaces.
     """
     stage_table(df, name, partition_by)
-    return swap_in(df.sparkSession, name, bool(partition_by))
+    table = swap_in(df.sparkSession, name, partition_by)
+    drop_staging(df.sparkSession, name)
+    return table
 
 
 def by_month(feed: DataFrame) -> DataFrame:

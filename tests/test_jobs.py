@@ -25,7 +25,7 @@ PLAIN = {
     "ltv": ["lifetime_value", "ltv_cac", "ltv_to_cac", "priority_score", "channel_rank", "attach_cac_to_ltv", "attach_payback"],
     "campaigns": [
         "campaign_month_totals", "roas", "cac_campaign", "attach_cohort_economics", "channel_campaign_monthly_pnl",
-        "ltv_dollars", "net_value_created", "publish_views", "refresh_unit_economics",
+        "ltv_dollars", "net_value_created", "publish_views", "refresh_unit_economics", "feed_refresh",
     ],
     "cash": ["monthly_cash_flow"],
 }
