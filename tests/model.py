@@ -15,21 +15,21 @@ from functools import cached_property
 import pyarrow.parquet as pq
 
 
-def _month(day):
+def month_of(day):
     return day and day.replace(day=1)
 
 
-def _later(month, n):
+def later(month, n):
     at = month.year * 12 + month.month - 1 + n
     return dt.date(at // 12, at % 12 + 1, 1)
 
 
-def _sum(values):
+def total(values):
     known = [v for v in values if v is not None]
     return sum(known[1:], known[0]) if known else None
 
 
-def _over(a, b):
+def over(a, b):
     return None if a is None or b is None or b <= 0 else float(a) / float(b)
 
 
@@ -58,13 +58,13 @@ class Model:
     def totals(self, keys, columns) -> list[dict]:
         groups = defaultdict(list)
         for r in self.ads:
-            groups[tuple(_month(r["date"]) if k in ("cohort", "month") else r[k] for k in keys)].append(r)
-        return [dict(zip(keys, key)) | {c: _sum(r[c] for r in rows) for c in columns} for key, rows in groups.items()]
+            groups[tuple(month_of(r["date"]) if k in ("cohort", "month") else r[k] for k in keys)].append(r)
+        return [dict(zip(keys, key)) | {c: total(r[c] for r in rows) for c in columns} for key, rows in groups.items()]
 
     @cached_property
     def summary(self) -> list[dict]:
         rows = self.totals(["cohort", "channel"], ["new_customers", "spend"])
-        return [r | {"cac": _over(r["spend"], r["new_customers"])} for r in rows]
+        return [r | {"cac": over(r["spend"], r["new_customers"])} for r in rows]
 
     def months(self, channel) -> list[tuple]:
         """(month, retention, revenue per user) of the shared curves."""
@@ -102,7 +102,7 @@ class Model:
                                 per_customer = r * a * (1 - back) * (g - fee) - r * v
                     own.append(x | {"contribution_margin": margin, "cm_per_customer": per_customer})
             for x in own:
-                upto = _sum(y["cm_per_customer"] for y in own if y["month_index"] <= x["month_index"])
+                upto = total(y["cm_per_customer"] for y in own if y["month_index"] <= x["month_index"])
                 rows.append(x | {"cum_cm_per_customer_cohort": upto})
         return rows
 
@@ -114,9 +114,9 @@ class Model:
                 groups[r["cohort"], r["channel"]].append(r)
         rows = []
         for (cohort, channel), own in groups.items():
-            value, cac = _sum(r["cm_per_customer"] for r in own), own[0]["cac"]
+            value, cac = total(r["cm_per_customer"] for r in own), own[0]["cac"]
             paid = [r["month_index"] for r in own if None not in (cac, r["cum_cm_per_customer_cohort"]) and r["cum_cm_per_customer_cohort"] >= cac]
-            payback, ratio = min(paid, default=None), _over(value, cac)
+            payback, ratio = min(paid, default=None), over(value, cac)
             score = (ratio - 1) / payback if ratio is not None and payback else None
             rows.append({
                 "cohort": cohort, "channel": channel, "ltv_per_customer": value, "cac": cac, "ltv_to_cac": ratio,
@@ -139,8 +139,8 @@ class Model:
             n, value = r["new_customers"], of["ltv_per_customer"]
             dollars = None if n is None or value is None else n * value
             done.append(r | {c: of[c] for c in ("ltv_per_customer", "ltv_to_cac", "payback_month", "priority_score")} | {
-                "attributed_revenue": r["conversion_value"], "roas": _over(r["conversion_value"], r["spend"]),
-                "cac_campaign": _over(r["spend"], n), "cac_cohort": of["cac"],
+                "attributed_revenue": r["conversion_value"], "roas": over(r["conversion_value"], r["spend"]),
+                "cac_campaign": over(r["spend"], n), "cac_cohort": of["cac"],
                 "ltv_dollars": dollars if n is not None and n > 0 else None,
                 "net_value_created": None if dollars is None else dollars - float(r["spend"]),
             })
@@ -150,13 +150,13 @@ class Model:
     def cash(self) -> list[dict]:
         margins, spends = defaultdict(list), defaultdict(list)
         for r in self.cohorts:
-            margins[_later(r["cohort"], r["month_index"]), r["channel"]].append(r["contribution_margin"])
+            margins[later(r["cohort"], r["month_index"]), r["channel"]].append(r["contribution_margin"])
         for r in self.summary:
             spends[r["cohort"], r["channel"]].append(r["spend"])
         rows, balance = [], defaultdict(float)
         for month, channel in sorted({*margins, *spends}, key=lambda k: (k[0], k[1] or "")):
             key, priced = (month, channel), bool(self.drivers(channel))
-            margin, spend = float(_sum(margins[key]) or 0), _sum(spends[key]) or Decimal(0)
+            margin, spend = float(total(margins[key]) or 0), total(spends[key]) or Decimal(0)
             balance[channel] += margin - float(spend)
             rows.append({
                 "month": month, "channel": channel, "contribution_margin": margin if priced else None, "spend": spend,

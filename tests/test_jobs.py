@@ -12,7 +12,7 @@ import pytest
 
 from cohortflow.plans import jobs
 from tests.compare import differences
-from tests.model import ChannelCurves, DefaultDrivers, Model
+from tests.model import ChannelCurves, DefaultDrivers, Model, later, month_of
 
 # Jobs whose columns all stand under the same names in one of the model's outputs.
 PLAIN = {
@@ -83,6 +83,41 @@ def test_expansion_and_curves(spark, case):
     assert not differences(df, _rows(both, df.columns))
 
 
+def test_single_steps(spark, case):
+    folder, model = case
+    google, meta = len(model.table("google_ads_daily")), len(model.table("meta_ads_daily"))
+    for name, rows in (("normalize_google", model.ads[:google]), ("normalize_meta", model.ads[google:])):
+        df = getattr(jobs, name)(spark, folder)
+        assert df.count() == len(rows) in (google, meta) and not differences(df, _rows(rows, df.columns))
+    assert not differences(jobs.cohort_month(spark, folder), [(r["date"], month_of(r["date"])) for r in model.ads])
+    df = jobs.attach_finance_drivers(spark, folder)
+    wide = [s | f | {"channel": s["channel"]} for s in model.summary for f in model.drivers(s["channel"]) or [{}]]
+    assert not differences(df, _rows(wide, df.columns))
+    revenue = [(s["cohort"], s["channel"], month, None if s["new_customers"] is None else s["new_customers"] * r * a)
+               for s in model.summary for month, r, a in model.months(None)]
+    assert not differences(jobs.revenue(spark, folder), revenue)
+
+
+def test_payback_steps(spark, case):
+    folder, model = case
+    keyed = [r for r in model.cohorts if r["cohort"] is not None and r["channel"] is not None]
+    df = jobs.attach_cac_to_months(spark, folder)
+    months = [r if r in keyed else r | {"cac": None} for r in model.cohorts]
+    assert not differences(df, _rows(months, df.columns))
+    paid = [r for r in keyed if None not in (r["cac"], r["cum_cm_per_customer_cohort"]) and r["cum_cm_per_customer_cohort"] >= r["cac"]]
+    df = jobs.paid_back_months(spark, folder)
+    assert not differences(df, _rows(paid, df.columns))
+    df = jobs.payback_month(spark, folder)
+    assert not differences(df, _rows([r for r in model.ltv if r["payback_month"] is not None], df.columns))
+    df = jobs.cohort_payback_curve(spark, folder)
+    known = lambda r: None not in (r["cac"], r["cum_cm_per_customer_cohort"])
+    curve = [r | {
+        "cm_minus_cac": r["cum_cm_per_customer_cohort"] - r["cac"] if known(r) else None,
+        "paid_back": r["cum_cm_per_customer_cohort"] >= r["cac"] if known(r) else None,
+    } for r in keyed]
+    assert not differences(df, _rows(curve, df.columns))
+
+
 def test_activity_needs_no_drivers(spark, case):
     folder, model = case
     df = jobs.active_customers(spark, folder)
@@ -115,13 +150,16 @@ def test_duplicates(spark, case):
 
 def test_freshness_and_keys(spark, case):
     folder, model = case
-    fresh = jobs.feed_freshness(spark, folder).collect()
+    expected = []
     for feed, table in (("google", "google_ads_daily"), ("meta", "meta_ads_daily")):
-        own, rows = [r for r in fresh if r.feed == feed], model.table(table)
-        assert sum(r.rows for r in own) == len(rows)
-        for r in own:
-            days = {x["date"] for x in rows if x["date"].replace(day=1) == r.month}
-            assert 28 <= len(days) + r.missing_days <= 31
+        rows = model.table(table)
+        month, last = (month_of(pick(r["date"] for r in rows)) for pick in (min, max))
+        while month <= last:
+            own = [r for r in rows if month_of(r["date"]) == month]
+            missing = (later(month, 1) - month).days - len({r["date"] for r in own})
+            expected.append((feed, month, len(own), missing, max((r["extracted_at"] for r in own), default=None)))
+            month = later(month, 1)
+    assert not differences(jobs.feed_freshness(spark, folder), expected)
     keys = jobs.assumption_key_check(spark, folder).collect()
     for table in ("finance_drivers", "retention_curve", "arpu_curve"):
         assert sum(r["rows"] for r in keys if r.table_name == table) == len(model.table(table))
