@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +35,12 @@ class TextEncoder:
     Where the tokenizer drops white space and works word by word (its
     vocabulary marks word ends), a text's ids are those of its words in
     order. Then only words not met before are encoded; the others come from
-    a table that starts afresh at ``max_words`` entries. Any other tokenizer
+    a table. At ``max_words`` entries it is cut back to its first quarter,
+    which has the common words. Any other tokenizer
     encodes whole texts. Null texts count as empty.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_words: int = 300_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
@@ -50,17 +51,20 @@ class TextEncoder:
             to_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str
             self._as_bytes = {ord(x): to_bytes(x)[0][0] for x in _LETTERS}
         self._max_words = max_words
-        self._forget()
-
-    def _plain(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
         self._slots = {"": 0}
         self._starts = np.zeros(1, np.int64)
         self._lengths = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _plain(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _forget_rare(self) -> None:
+        kept = max(1, self._max_words // 4)
+        self._slots = dict(islice(self._slots.items(), kept))
+        self._starts, self._lengths = self._starts[:kept].copy(), self._lengths[:kept].copy()
+        self._ids = self._ids[: self._starts[-1] + self._lengths[-1]].copy()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         texts = pc.fill_null(texts, "")
@@ -85,7 +89,7 @@ class TextEncoder:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         if len(self._slots) + len(words) > self._max_words:
-            self._forget()
+            self._forget_rare()
         # A word of small Latin letters passes the normalizer and the splitter whole, so the merges can run on it at once.
         new = [w for w in words if w not in self._slots]
         bare = [w.translate(_NO_LETTERS) for w in new]

@@ -21,10 +21,13 @@ _STRIDE = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``masks``: a slot table in which bit i stands for ``languages[i]``; its size is a power of two."""
+    """Slot tables of one size, a power of two, with a bit for each of 64 languages.
+
+    Bit i of table k stands for ``languages[64 * k + i]``.
+    """
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and its share of the evidence."""
@@ -32,13 +35,15 @@ class LanguageFilter:
         hits = np.zeros((len(self.languages), doc_count))
         total = np.zeros(doc_count)
         for doc, grams in _grams(texts):
-            first, second = _slots(grams, len(self.masks))
-            found = self.masks[first] & self.masks[second]
+            first, second = _slots(grams, len(self.masks[0]))
             total += np.bincount(doc, minlength=doc_count)
             for i in range(len(self.languages)):
-                hits[i] += np.bincount(doc[(found >> i) & 1 > 0], minlength=doc_count)
+                if i % 64 == 0:
+                    found = self.masks[i // 64][first] & self.masks[i // 64][second]
+                hits[i] += np.bincount(doc[(found >> found.dtype.type(i % 64)) & found.dtype.type(1) > 0], minlength=doc_count)
         # Of n foreign n-grams, a filter with a share p of its bits set answers yes to about n * p^2.
-        set_share = np.array([np.mean((self.masks >> i) & 1) for i in range(len(self.languages))])
+        bit = lambda i: self.masks[i // 64] >> self.masks[i // 64].dtype.type(i % 64) & self.masks[i // 64].dtype.type(1)
+        set_share = np.array([np.mean(bit(i)) for i in range(len(self.languages))])
         false_rate = np.minimum(set_share**2, 0.999)[:, None]
         real = np.clip((hits - false_rate * total) / (1 - false_rate), 0, None)
         best = real.argmax(axis=0) if self.languages else np.zeros(doc_count, int)
@@ -81,29 +86,35 @@ def learn_filter(
     A language contains an n-gram that occurs in it twice or more, and at
     least ``least_share`` times as often as in the language that uses it
     most; so stray foreign words teach nothing. Only rows that ``learnable``
-    admits count, and the 64 languages with the most of them. Executors do
-    the counting; the driver receives the distinct n-grams of that sample.
+    admits count; rows with equal id and language are one document. Every
+    language that such a row has is learned, and of two that fit a text
+    equally well, the more common one is predicted. Executors do the counting;
+    the driver receives the distinct n-grams of that sample.
     """
     labelled = docs.where(learnable(id_col) & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
-    languages = [row["lang"] for row in common]  # ties go to the more common one
+    common = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    languages = [row["lang"] for row in common.orderBy(F.desc("docs"), "lang").collect()]  # ties go to the more common one
     if not languages:
-        return LanguageFilter([], np.zeros(slots, np.uint8))
+        return LanguageFilter([], [np.zeros(slots, np.uint8)])
+    # A hash of the id thins out large languages to some four times the sample, so ranking them is little work.
+    thinned = labelled.select("id", "lang").join(F.broadcast(common), "lang")
+    thinned = thinned.where(F.pmod(F.xxhash64("id"), F.col("docs")) < 4 * per_language)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.crc32(F.col("id").cast("string")), "id"))
-    chosen = labelled.where(F.col("lang").isin(languages)).select("id", "lang", turn.alias("turn"))
+    chosen = thinned.select("id", "lang", turn.alias("turn"))
     chosen = chosen.where(F.col("turn") <= per_language).select("id", "lang").distinct()
     sample = labelled.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text")
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     own = counts.withColumn("rate", rate).withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
     own = own.where((F.col("n") >= 2) & (F.col("rate") >= least_share * F.col("top"))).select("lang", "gram").toArrow()
-    masks = np.zeros(slots, np.min_scalar_type((1 << len(languages)) - 1))
+    parts = [min(64, len(languages) - i) for i in range(0, len(languages), 64)]
+    masks = [np.zeros(slots, np.min_scalar_type((1 << count) - 1)) for count in parts]
     for i, language in enumerate(languages):
         grams = own.filter(pc.equal(own["lang"], language))["gram"].to_numpy().view(np.uint64)
         for places in _slots(grams, slots):
-            masks[places] |= masks.dtype.type(1 << i)
+            masks[i // 64][places] |= masks[i // 64].dtype.type(1 << i % 64)
     return LanguageFilter(languages, masks)
 
 

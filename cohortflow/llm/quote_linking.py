@@ -13,7 +13,7 @@ _MARKS = r"^\s*((?:>\s?)*)"
 
 
 def link_quotes(
-    messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent", min_words: int = 3
+    messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent", min_words: int = 1
 ) -> DataFrame:
     """``id`` and ``parent`` of each message that quotes an earlier one.
 
@@ -21,13 +21,16 @@ def link_quotes(
     message quotes at one level is a passage, looked up among the messages
     that say just this themselves; so is each of its lines. Both need at
     least ``min_words`` words and are compared by them, in lower case. Where
-    several messages say the same, the latest before the reply counts, so
-    that replies in a copied conversation stay in their copy.
+    several messages say the same, the latest before the reply counts. So
+    replies in a copied conversation stay in their copy, unless the copies run
+    at the same time: then nothing tells which of two equal messages is meant.
 
     The parent is found at the lowest quote level that has any evidence, so a
     reply to a missing message joins the next one up. There, a whole passage
     goes before single lines, and of those, a line is weaker evidence the
-    more messages say it.
+    fewer words it has and the more messages say it. Of messages sent at one
+    time, that with the greatest id is the latest. Very long texts are parsed
+    whole; rows that repeat an id count as one message with several texts.
     """
     lines = messages.select(F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.split(text_col, "\n").alias("lines"))
     lines = lines.where("id IS NOT NULL AND sent IS NOT NULL")

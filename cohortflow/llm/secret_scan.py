@@ -23,6 +23,9 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _DIGEST = re.compile(r"[0-9a-fA-F]+")
 _DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
+# What parts an identifier: a date, a phone number, an ISBN or a file name has only numbers and words between these.
+_BETWEEN_PARTS = re.compile(r"[-_/+=]+|(?<=[0-9])[TZ](?![A-Za-z])")
+_SHORT_WORD = 4
 
 # Splits a text into the pieces that the 50k byte-level vocabulary encodes one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +56,8 @@ def random_strings(text: str, encoding: tiktoken.Encoding, most_chars: float = 2
 
     Words, even rare ones, are made of pieces that the vocabulary knows; a
     random string isn't. A candidate mixes digits with letters, or both cases
-    within a word, and isn't a UUID or a digest, which name public things.
+    within a word, and isn't a UUID, a digest, or made of plain numbers and
+    words, as dates, phone numbers and file names are: those name public things.
     """
     found = []
     for m in _CANDIDATE.finditer(text):
@@ -64,11 +68,19 @@ def random_strings(text: str, encoding: tiktoken.Encoding, most_chars: float = 2
             continue
         if _UUID.fullmatch(own) or len(own) in _DIGEST_LENGTHS and _DIGEST.fullmatch(own):
             continue
+        if _is_plain(own, encoding, most_chars):
+            continue
         if len(own) <= most_chars * len(encoding.encode_ordinary(own)):
             found.append((m.start(), m.end(), "random"))
     return found
 
 
+def _is_plain(text: str, encoding: tiktoken.Encoding, most_chars: float) -> bool:
+    parts = [part for part in _BETWEEN_PARTS.split(text) if part]
+    known = lambda word: len(word) <= _SHORT_WORD or len(word) > most_chars * len(encoding.encode_ordinary(word))
+    return len(parts) > 1 and all(part.isdigit() or part.isalpha() and known(part) for part in parts)
+
+
 def written(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 

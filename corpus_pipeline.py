@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.llm import decontamination, jobs, language, line_dedup, near_duplicates, packing
-from cohortflow.session import stored
+from cohortflow.session import new_folder, remove_folder, scratch
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
-    docs = jobs.table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a folder of tables; only the last one's result stays stored."""
+    docs, before = jobs.table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        folder = new_folder(spark, name.replace(" ", "-"))
+        with scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
+        if before:
+            remove_folder(spark, before)
+        before = folder
     return docs

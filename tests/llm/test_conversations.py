@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm.quote_linking import build_conversations
-from tests.llm.conftest import documents
+from cohortflow.session import shared_folder
+from tests.llm.conftest import documents, sentence
 
 TYPES = "message_id long, sent long, role string, text string"
 
@@ -29,6 +31,28 @@ def test_replies_join_what_they_quote(spark):
     assert found[3].text == "and is it on time" and found[6].text is None
 
 
+def test_short_quotes_are_links(spark):
+    texts = [
+        "good morning", "> good morning\nwhat colour is the boat", "> > good morning\n> what colour is the boat\ndark blue",
+        "> dark blue\nI like that", "> I like that\nso do I",
+    ]
+    rows = [(i, i, "user", text) for i, text in enumerate(texts)]
+    found = {r.message_id: r.parent_id for r in build_conversations(spark.createDataFrame(rows, TYPES)).collect()}
+    assert found == {0: None, 1: 0, 2: 1, 3: 2, 4: 3}
+
+
+def test_equal_dates_repeated_ids_and_long_texts(spark):
+    long = "\n".join(sentence(i, 12) for i in range(3000))
+    quoted = "\n".join("> " + line for line in long.split("\n"))
+    rows = [
+        (1, 5, "user", "shall we meet"), (2, 5, "user", "> shall we meet\nyes at once"), (3, 6, "user", "> shall we meet\nno thanks"),
+        (4, 7, "user", long), (5, 8, "user", quoted + "\nI read all of it"), (6, 9, "user", "twice"), (6, 9, "user", "twice"),
+    ]
+    found = sorted((r.message_id, r.parent_id) for r in build_conversations(spark.createDataFrame(rows, TYPES)).fillna(0).collect())
+    # What was sent at the same time answers nothing.
+    assert found == [(1, 0), (2, 0), (3, 1), (4, 0), (5, 4), (6, 0), (6, 0)]
+
+
 def test_copied_conversations_stay_apart(spark):
     texts = [
         "where does the ferry leave from\nthanks a lot", "> where does the ferry leave from\n> thanks a lot\nthanks a lot for asking",
@@ -46,10 +70,25 @@ def test_long_threads_and_no_messages(spark):
     assert build_conversations(spark.createDataFrame([], TYPES)).count() == 0
 
 
-def test_pipeline_stages(spark, test_data_dir):
+def test_pipeline_leaves_only_its_result(spark, test_data_dir):
     folder = os.path.join(test_data_dir, "sf0.001")
+    shared = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.count() > 0 and pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+    left = [name for name in set(os.listdir(shared)) - before if os.path.isdir(os.path.join(shared, name, "")) and "-" in name[:20]]
+    assert [name.split("-")[0] for name in left if not name[8:9] == "-"] == ["packing"]
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_pipeline_on_odd_and_empty_tables(spark, test_data_dir, scratch_dir, odd_documents, empty):
+    docs = documents(spark, []) if empty else odd_documents
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    items = spark.read.parquet(os.path.join(test_data_dir, "odd", "benchmark.parquet"))
+    (items.limit(0) if empty else items).write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    found = {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    # Texts without a letter go, and one document of each group of near duplicates stays.
+    assert found <= {None, 5, 6, 7, 8, 9, 10, 11} and bool(found) != empty
 
 
 def test_stages_keep_the_columns_of_their_input(spark, test_data_dir, odd_documents):
