@@ -77,18 +77,25 @@ def _latest_speakers(parts: DataFrame) -> DataFrame:
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
-    """``id``, ``parent``, ``root`` and ``depth`` for each link of a forest; every turn doubles the steps taken."""
-    paths = cut(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        jumps = paths.select(F.col("id").alias("at"), F.col("root").alias("next"), F.col("depth").alias("steps"))
-        paths = cut(
-            paths.join(jumps, F.col("root") == F.col("at"), "left").select(
+    """``id``, ``parent``, ``root`` and ``depth`` for each link of a forest.
+
+    Every turn doubles the steps taken, and only ids that have not arrived at
+    a root take part in it, so short threads don't wait for the longest one.
+    """
+    columns = ["id", "parent", "root", "depth"]
+    moving = cut(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
+    arrived = moving.limit(0)
+    while moving.limit(1).count():
+        jumps = arrived.union(moving).select(F.col("id").alias("at"), F.col("root").alias("next"), F.col("depth").alias("steps"))
+        stepped = cut(
+            moving.join(jumps, F.col("root") == F.col("at"), "left").select(
                 "id", "parent", F.coalesce("next", "root").alias("root"),
                 (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"), F.col("at").isNotNull().alias("moved"),
             )
         )
-        if not paths.where("moved").limit(1).count():
-            return paths.drop("moved")
+        arrived = arrived.union(stepped.where("NOT moved").select(columns))
+        moving = stepped.where("moved").select(columns)
+    return arrived
 
 
 def build_conversations(
