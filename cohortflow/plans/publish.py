@@ -10,6 +10,7 @@ catalog can read the views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.functions.metrics import cohort_month
 from cohortflow.operators.dictionary import DESCRIPTIONS
@@ -57,19 +58,20 @@ def publish_output(df: DataFrame, namespace: str, name: str) -> DataFrame:
     The view reads the staging table while the stored one is replaced, so
     readers find it at any time.
     """
-    spark, table, partition_by = df.sparkSession, table_name(namespace, name), [OUTPUT_PARTITIONS[name]]
-    comments = {column: DESCRIPTIONS.get(column, "").replace("'", "\\'") for column in df.columns}
-    columns = ", ".join(f"`{column}` COMMENT '{text}'" for column, text in comments.items())
+    spark, view, table, partition_by = df.sparkSession, view_name(namespace, name), table_name(namespace, name), [OUTPUT_PARTITIONS[name]]
+    described = df.select(*[F.col(c).alias(c, metadata={"comment": DESCRIPTIONS.get(c, "")}) for c in df.columns])
     selected = ", ".join(f"`{column}`" for column in df.columns)
 
     def show(source: str) -> None:
-        spark.sql(f"CREATE OR REPLACE VIEW {view_name(namespace, name)} ({columns}) AS SELECT {selected} FROM {source}")
+        # Replacing a view drops it for a moment; altering it doesn't.
+        change = f"ALTER VIEW {view} AS" if spark.catalog.tableExists(view) else f"CREATE VIEW {view} AS"
+        spark.sql(f"{change} SELECT {selected} FROM {source}")
 
-    show(stage_table(storage_frame(name, df), table, partition_by))
+    show(stage_table(storage_frame(name, described), table, partition_by))
     swap_in(spark, table, partition_by)
     show(table)
     drop_staging(spark, table)
-    return spark.table(view_name(namespace, name))
+    return spark.table(view)
 
 
 def publish_views(outputs: dict[str, DataFrame], namespace: str = "stg") -> dict[str, DataFrame]:

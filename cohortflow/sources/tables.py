@@ -68,7 +68,9 @@ def swap_in(spark: SparkSession, name: str, partition_by: list[str] | None = Non
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_made[name][-1]}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in new)
+        text = lambda field: field.metadata.get("comment", "").replace("'", "\\'")
+        comment = lambda field: f"COMMENT '{text(field)}'" if text(field) else ""
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()} {comment(field)}" for field in new)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION '{_made[name][-1]}'")

@@ -96,15 +96,15 @@ def test_fact_rows_are_aggregated_before_every_shuffle(spark, folder, name):
 def test_changed_month_filter_reaches_the_feed_scans(spark, folder):
     import datetime as dt
 
-    from cohortflow.plans.refresh import _in_months
+    from cohortflow.plans.refresh import in_months
     from cohortflow.sources.inputs import AdInputs
 
     inp = AdInputs.from_folder(spark, folder)
 
     def scans(months):
         plan = _plan(
-            inp.google.where(_in_months("date", months)).select("date", "spend").unionByName(
-                inp.meta.where(_in_months("date", months)).select("date", "spend")
+            inp.google.where(in_months("date", months)).select("date", "spend").unionByName(
+                inp.meta.where(in_months("date", months)).select("date", "spend")
             )
         )
         found = [line for line in plan.splitlines() if "PushedFilters" in line]
