@@ -68,7 +68,7 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 def pack_documents(
     docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096, id_col: str = "doc_id",
-    text_col: str = "text", piece_tokens: int = 512, group_pieces: int = 2_000,
+    text_col: str = "text", piece_tokens: int = 512, group_pieces: int = 2_000, max_words: int = 1_000_000,
 ) -> DataFrame:
     """Every token of ``docs``, cut into pieces and packed into sequences of at most ``capacity`` tokens.
 
@@ -79,17 +79,18 @@ def pack_documents(
     sequences by themselves; what remains is cut into pieces of at most
     ``piece_tokens`` and balanced, about ``group_pieces`` at a time, within
     the partition where it lies: nothing is shuffled, and sequence ids are
-    unique but have gaps. Null texts count as empty; documents with null or
+    unique but have gaps. A task remembers the ids of ``max_words`` words;
+    fewer take less memory and more time. Null texts count as empty; documents with null or
     repeated ids are packed like any other.
     """
     source = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
     schema = PIECES.format(id=f"`{id_col}`", type=docs.schema[id_col].dataType.simpleString())
-    return source.mapInArrow(_packer(vocabulary, end_id, capacity, piece_tokens, group_pieces), schema)
+    return source.mapInArrow(_packer(vocabulary, end_id, capacity, piece_tokens, group_pieces, max_words), schema)
 
 
-def _packer(vocabulary: str, end_id: int, capacity: int, piece_tokens: int, group_pieces: int) -> Callable:
+def _packer(vocabulary: str, end_id: int, capacity: int, piece_tokens: int, group_pieces: int, max_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = TextEncoder(vocabulary, max_words)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []  # (document's id, start, document's tokens, ids)
         names: list[str] = []

@@ -37,7 +37,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents left, in sequences of 4096 tokens, with their token ids."""
-    return packing.pack_documents(docs, jobs.vocabulary("word_bpe_49k.json"), jobs.END_ID)
+    # By now executors hold much memory from the stages before, so this one takes less.
+    return packing.pack_documents(docs, jobs.vocabulary("word_bpe_49k.json"), jobs.END_ID, max_words=300_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
