@@ -19,7 +19,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     With 64 bits, three pairs of lines would be taken for equal among ten billion distinct ones.
     """
     rows = docs.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = rows.select("id", "copy", "line", words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    # A condition on the words themselves would have every line split twice.
+    rows = rows.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select("id", "copy", "line", words(F.col("text")).alias("words"))
     return rows.withColumn("digest", F.xxhash64("words"))
 
 
@@ -44,8 +45,7 @@ def find_repeated_lines(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hashed = _lines(texts).select("id", "copy", "line", "digest", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    traits, keys = _traits(F.col("hashes")), _keys(F.col("hashes"), samples)
-    occurrences = stored(hashed.select("id", "copy", "line", "digest", traits.alias("traits"), keys.alias("keys")), "lines")
+    occurrences = stored(hashed.select("id", "copy", "line", "digest", _keys(F.col("hashes"), samples).alias("keys")), "lines")
     distinct = occurrences.groupBy("digest").agg(F.min(F.struct("id", "copy", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct, "distinct-lines")
     roots = components(_links(occurrences, distinct, texts, similarity))
@@ -92,18 +92,22 @@ def _keys(hashes: Column, samples: int) -> Column:
     )
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether nothing in two lines' traits rules the similarity out.
+def _similar(similarity: float) -> Column:
+    """Whether the lines in rows ``a`` and ``b`` are similar, word by word. The cheap tests come first.
 
     Each edit takes at most one word out of a line, so similar lines have few words that the other lacks.
     """
-    sizes = [F.col(f"{x}.traits.size") for x in (a, b)]
+    sizes = [F.col(f"{x}.traits.size") for x in "ab"]
     most = (1 - similarity) * F.greatest(*sizes) + 1e-9
     alike = F.abs(sizes[0] - sizes[1]) <= most
-    bags = [[F.col(f"{x}.traits.bag_{i}") for i in range(_BAG // 64)] for x in (a, b)]
+    bags = [[F.col(f"{x}.traits.bag_{i}") for i in range(_BAG // 64)] for x in "ab"]
     for own, other in (bags, bags[::-1]):
         alike &= sum(F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(own, other, strict=True)) <= most
-    return alike
+    letters = [F.col(f"{x}.letters") for x in "ab"]
+    for own, other in (letters, letters[::-1]):
+        alike &= F.length(F.call_function("translate", own, other, F.lit(""))) <= most
+    # Beyond the bound given, levenshtein stops early and returns -1.
+    return alike & (F.call_function("levenshtein", *letters, F.floor(most).cast("int")) >= 0)
 
 
 def _links(occurrences: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -112,43 +116,36 @@ def _links(occurrences: DataFrame, distinct: DataFrame, texts: DataFrame, simila
     A line copied thousands of times with small changes would give millions
     of pairs. So the lines that share a key are first compared with the
     smallest of them alone. Only those that this leaves unconnected are
-    compared with each other.
+    compared with each other, inside the join, which passes on true links only.
     """
-    index = occurrences.select("digest", "traits", F.explode("keys").alias("key"))
+    index = occurrences.select("digest", F.explode("keys").alias("key"))
     shared = index.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high")
     shared = stored(shared.select("key", "low"), "shared-keys")
     index = stored(index.join(sized(shared, 2_000_000), "key").distinct(), "line-index")
+    lines = _compared(index.select("digest").distinct(), distinct, texts)
 
-    lows = index.where("digest = low").select("key", "digest", "traits")
-    a, b = index.where("digest != low").alias("a"), lows.alias("b")
-    first = a.join(b, (F.col("a.key") == F.col("b.key")) & _may_match("a", "b", similarity))
-    links = _verified(first.select(F.col("b.digest").alias("a"), F.col("a.digest").alias("b")).distinct(), distinct, texts, similarity)
+    pairs = index.where("digest != low").select("low", "digest").distinct()
+    pairs = pairs.join(lines.withColumnRenamed("digest", "low"), "low").alias("a").join(lines.alias("b"), "digest")
+    links = stored(pairs.where(_similar(similarity)).select(F.col("low").alias("a"), F.col("digest").alias("b")), "line-links")
 
     grouped = index.join(components(links), F.col("digest") == F.col("node"), "left")
-    grouped = stored(grouped.select("key", "digest", "traits", F.coalesce("root", "digest").alias("root")), "line-roots")
-    open_keys = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    grouped = grouped.join(open_keys, "key")
+    grouped = stored(grouped.select("key", "digest", F.coalesce("root", "digest").alias("root")), "line-roots")
+    open_keys = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    grouped = stored(grouped.join(open_keys.select("key"), "key").join(lines, "digest"), "open-lines")
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
-    others = a.join(b, apart & _may_match("a", "b", similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct()
-    return links.union(_verified(others, distinct, texts, similarity))
+    others = a.join(b, apart & _similar(similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
+    return links.union(others)
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar, word by word. Only documents where such lines stand first are read again."""
-    pairs = stored(pairs, "line-pairs")
-    wanted = sized(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct(), 1_000_000)
+def _compared(wanted: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Traits and letters of the wanted lines. Only documents where such lines stand first are read again."""
+    wanted = sized(stored(wanted, "wanted-lines"), 1_000_000)
     places = distinct.join(wanted, "digest").select(F.col("first.id").alias("in_id"), F.col("first.copy").alias("in_copy")).distinct()
     there = F.col("id").eqNullSafe(F.col("in_id")) & (F.xxhash64("text") == F.col("in_copy"))
-    lines = _lines(texts.join(sized(places, 1_000_000), there, "left_semi")).join(wanted, "digest")
-    found = lines.select("digest", _letters(F.col("words")).alias("letters")).groupBy("digest").agg(F.min("letters").alias("letters"))
-    found = stored(found, "compared-lines")
-    a = found.select(F.col("digest").alias("a"), F.col("letters").alias("x"))
-    b = found.select(F.col("digest").alias("b"), F.col("letters").alias("y"))
-    most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
-    # Beyond the bound given, levenshtein stops early and returns -1.
-    both = pairs.join(a, "a").join(b, "b").withColumn("most", most)
-    return stored(both.where("levenshtein(x, y, most) >= 0").select("a", "b"), "line-links")
+    lines = _lines(texts.join(sized(places, 1_000_000), there, "left_semi")).join(wanted, "digest").dropDuplicates(["digest"])
+    traits = _traits(F.transform("words", lambda w: F.xxhash64(w)))
+    return stored(lines.select("digest", traits.alias("traits"), _letters(F.col("words")).alias("letters")), "compared-lines")
 
 
 def _letters(line_words: Column) -> Column:
