@@ -131,7 +131,7 @@ def _links(occurrences: DataFrame, distinct: DataFrame, texts: DataFrame, simila
     grouped = index.join(components(links), F.col("digest") == F.col("node"), "left")
     grouped = stored(grouped.select("key", "digest", F.coalesce("root", "digest").alias("root")), "line-roots")
     open_keys = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    grouped = stored(grouped.join(open_keys.select("key"), "key").join(lines, "digest"), "open-lines")
+    grouped = grouped.join(open_keys.select("key"), "key").join(lines, "digest")
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.digest") < F.col("b.digest"))
     others = a.join(b, apart & _similar(similarity)).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"))
