@@ -51,6 +51,12 @@ def test_linked_fingerprints_miss_none(spark, max_bits):
     assert {tuple(r) for r in found.collect()} == {(a, b) for a in marks for b in marks if a < b and apart(a, b) <= max_bits}
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    links = linked_fingerprints(spark.range(1000).selectExpr("xxhash64(id) AS mark"), 3)
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_by_its_definition():
     from xxhash import xxh64_intdigest
 
