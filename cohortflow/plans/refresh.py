@@ -83,13 +83,19 @@ def published_outputs(spark: SparkSession, namespace: str) -> dict[str, DataFram
 
 
 def in_months(column: str, months: list[dt.date | None]) -> Column:
-    """``column`` falls in one of the listed months, None being that of NULL dates; ranges push down to the scan."""
+    """``column`` falls in one of the listed months, None being that of NULL dates; ranges push down to the scan.
+
+    Months in a row are one range, so that years of them cost a row no more than one.
+    """
     col = F.col(column)
-    return reduce(
-        Column.__or__,
-        [col.isNull() if m is None else (col >= F.lit(m)) & (col < F.add_months(F.lit(m), 1)) for m in months],
-        F.lit(False),
-    )
+    runs: list[list[dt.date]] = []
+    for month in sorted({m for m in months if m is not None}):
+        if runs and 12 * (month.year - runs[-1][1].year) + month.month - runs[-1][1].month == 1:
+            runs[-1][1] = month
+        else:
+            runs.append([month, month])
+    ranges = [(col >= F.lit(first)) & (col < F.add_months(F.lit(last), 1)) for first, last in runs]
+    return reduce(Column.__or__, ranges + [col.isNull()] * (None in months), F.lit(False))
 
 
 def _month_starts(months: list) -> list[dt.date | None]:
@@ -97,17 +103,17 @@ def _month_starts(months: list) -> list[dt.date | None]:
     return sorted(starts, key=lambda m: (m is not None, m))
 
 
-def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date | None]) -> None:
+def _replace_months(df: DataFrame, table: str, column: str, months: list[dt.date | None], having: DataFrame) -> None:
     """Put the rows of ``df`` in place of those that ``table`` has for ``months``.
 
-    Months with new rows are overwritten one folder at a time, so readers
+    ``having`` has the same months in ``column`` as ``df``, and may be smaller. Months with new rows are overwritten one folder at a time, so readers
     never miss one; months without any are then dropped.
     """
     spark = df.sparkSession
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     # At most one row per listed month.
-    left = {row[0] for row in df.where(in_months(column, months)).select(column).distinct().collect()}
+    left = {row[0] for row in having.where(in_months(column, months)).select(column).distinct().collect()}
     for month in months:
         if month not in left:
             value = "NULL" if month is None else f"DATE'{month}'"
@@ -134,6 +140,9 @@ def refresh_changed_months(
             arpu=inputs.arpu,
         )
         with Kept(spark) as keep:
-            for name, df in build(changed, keep, keep_projection=True).outputs().items():
-                _replace_months(storage_frame(name, df), table_name(namespace, name), OUTPUT_PARTITIONS[name], starts)
+            built = build(changed, keep, keep_projection=True)
+            for name, df in built.outputs().items():
+                # The campaign months tell which months have facts, without another pass over the feeds.
+                having = built.campaign_month_totals if name == "ads_daily" else df
+                _replace_months(storage_frame(name, df), table_name(namespace, name), OUTPUT_PARTITIONS[name], starts, having)
     return spark.table(view_name(namespace, "ltv_cac"))

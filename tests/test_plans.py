@@ -93,6 +93,19 @@ def test_fact_rows_are_aggregated_before_every_shuffle(spark, folder, name):
         assert "HashAggregate(" in lines[i + 1], "\n".join(lines[i:i + 2])
 
 
+def test_months_in_a_row_are_one_range(spark):
+    import datetime as dt
+
+    from cohortflow.plans.refresh import in_months
+
+    months = [None, dt.date(2024, 3, 1), dt.date(2024, 1, 1), *(dt.date(2023, month, 1) for month in range(1, 13))]
+    days = spark.sql("SELECT explode(sequence(DATE'2022-11-30', DATE'2024-05-01')) AS date UNION ALL SELECT NULL")
+    found = {row.date for row in days.where(in_months("date", months)).collect()}
+    assert found == {row.date for row in days.collect() if (row.date and row.date.replace(day=1)) in months}
+    assert str(in_months("date", months)).count(">=") == 2
+    assert days.where(in_months("date", [])).count() == 0
+
+
 def test_changed_month_filter_reaches_the_feed_scans(spark, folder):
     import datetime as dt
 
