@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from cohortflow.llm import line_dedup
 from cohortflow.llm.components import components
 from cohortflow.llm.decontamination import drop_contaminated, find_passages
 from cohortflow.llm.line_dedup import drop_repeated_lines, find_repeated_lines
@@ -171,6 +172,21 @@ def test_passages_shared_by_variants_of_a_line(spark):
     assert found == {(i, 0) for i in range(1, 40)}
 
 
+def test_variants_far_from_each_other_give_few_links(spark, monkeypatch):
+    # All stem from one line, but two of them are often only just similar, or not at all.
+    rng, line, given = random.Random(6), sentence(1, 40).split(), []
+    rows = []
+    for i in range(300):
+        variant = list(line)
+        for at in rng.sample(range(40), 5):
+            variant[at] = f"variant{rng.randrange(10**6)}"
+        rows.append((i, " ".join(variant), "en"))
+    monkeypatch.setattr(line_dedup, "components", lambda links: given.append(links.count()) or components(links))
+    found = {(r.doc_id, r.kept_id) for r in find_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {(i, 0) for i in range(1, 300)}
+    assert given[-1] < 20 * 300, given
+
+
 def test_lines_of_odd_documents(odd_documents, no_documents):
     left = drop_repeated_lines(odd_documents)
     assert left.columns == odd_documents.columns and left.count() == odd_documents.count()
