@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cohortflow.llm import near_duplicates
+from cohortflow.llm.components import components
 from cohortflow.llm.quote_linking import build_conversations
 from cohortflow.session import shared_folder
 from tests.llm.conftest import documents, sentence
@@ -96,3 +98,18 @@ def test_stages_keep_the_columns_of_their_input(spark, test_data_dir, odd_docume
     for docs in (odd_documents, documents(spark, [])):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, folder).columns == docs.columns, name
+
+
+def test_near_duplicates_stage_never_broadcasts_its_index(spark, monkeypatch):
+    plans = []
+
+    def watched(links):
+        links.collect()
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", watched)
+    docs = documents(spark, [(i, sentence(i // 2), "en") for i in range(20)])
+    left = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == set(range(0, 20, 2))
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
