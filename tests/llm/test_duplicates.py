@@ -187,6 +187,25 @@ def test_variants_far_from_each_other_give_few_links(spark, monkeypatch):
     assert given[-1] < 20 * 300, given
 
 
+def test_lines_that_only_share_a_passage_are_not_fetched(spark, monkeypatch):
+    # Their traits tell them apart, so their words are never moved, however many lines share the passage.
+    passage, fetched, only = sentence(1, 12), [], line_dedup._only
+    rows = [(i, f"{sentence(100 + i, 20)} {passage} {sentence(500 + i, 20)}", "en") for i in range(100)]
+    monkeypatch.setattr(line_dedup, "_only", lambda lines, wanted: fetched.append(wanted.count()) or only(lines, wanted))
+    assert find_repeated_lines(documents(spark, rows)).count() == 0
+    assert fetched and sum(fetched) == 0
+    rows.append((100, rows[7][1] + " end", "en"))
+    assert [(r.doc_id, r.kept_id) for r in find_repeated_lines(documents(spark, rows)).collect()] == [(100, 7)]
+    assert 2 <= sum(fetched) <= 6
+
+
+def test_keys_that_different_lines_share(spark):
+    rows = [(i, [i // 2, 1000 + i, 5000]) for i in range(1000)] + [(1, [0])]
+    found = line_dedup._shared_keys(spark.createDataFrame(rows, "digest long, keys array<long>"))
+    expected = {(i // 2, i, i // 2 * 2) for i in range(1000)} | {(5000, i, 0) for i in range(1000)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_lines_of_odd_documents(odd_documents, no_documents):
     left = drop_repeated_lines(odd_documents)
     assert left.columns == odd_documents.columns and left.count() == odd_documents.count()
